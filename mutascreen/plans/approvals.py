@@ -91,7 +91,7 @@ pages_lf AS (
   FROM page_parts
 ), section_lines AS (
   SELECT page_id, fetched_at, section_no,
-         list_filter(string_split(section, chr(10)), x -> x <> '') AS lines
+         list_filter(string_split(section, chr(10)), lambda x: x <> '') AS lines
   FROM page_sections WHERE section_no > 0
 ), section_items AS (
   SELECT page_id, fetched_at, section_no, lines[1] AS heading,

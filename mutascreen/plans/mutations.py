@@ -91,7 +91,8 @@ def genes_at_level(cells: DataFrame, level: float) -> DataFrame:
 
 def selected_mutations(cells: DataFrame, level: float = 2.0) -> DataFrame:
     """Every cell, at any level or NULL, of genes reaching ``level`` somewhere."""
-    return keep_keys(cells.select("depmap_id", "variable", "value", "gene"), genes_at_level(cells, level), "gene")
+    kept = keep_keys(cells.select("depmap_id", "variable", "value", "gene"), genes_at_level(cells, level), "gene")
+    return kept.select("depmap_id", "variable", "value", "gene")
 
 
 def gene_mutation_frequency(cells: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ MATRIX_CELLS_CTE = r"""
 matrix_fields AS (
   SELECT file_name, released_at, line_no, line,
          list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-           f -> CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                      THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
   FROM matrix_lines
 ), header_fields AS (
