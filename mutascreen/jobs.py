@@ -268,3 +268,40 @@ LEVEL_STATS_2_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\nSELECT * FROM level_stat
 MUTATION_CONTRAST_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.MUTATION_CONTRAST_SELECT
 MUTATION_CONTRAST_FOUR_KEYS_SQL = _OBSERVED + CO.LEVEL_STATS_FOUR_KEYS_CTE + "\n" + CO.MUTATION_CONTRAST_FOUR_KEYS_SELECT
 UNPAIRED_CONTRAST_GROUPS_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.UNPAIRED_CONTRAST_GROUPS_SELECT
+
+
+# Saved stages and layouts. Without ``out`` they go to a new folder under
+# the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def build_all(spark, tables_dir, out: str | None = None, overwrite: bool = False,
+              with_observations: bool = False):
+    """Write every stage table from the four raw tables; ``(stage, n_rows)`` per stage."""
+    from mutascreen.plans.build import build
+    from mutascreen.session import fresh_folder
+
+    inputs = (load_responses(spark, tables_dir), load_matrix_lines(spark, tables_dir),
+              load_ligands(spark, tables_dir), load_pages(spark, tables_dir))
+    return build(spark, *inputs, out or fresh_folder(spark, "build"), overwrite=overwrite,
+                 with_observations=with_observations)
+
+
+def responses_layout(spark, tables_dir, out: str | None = None):
+    """Enriched responses saved for key filters, read back from storage."""
+    from mutascreen.plans.build import layout_responses, read_responses
+    from mutascreen.session import fresh_folder
+    from mutascreen.sources.stages import write_stage
+
+    root = out or fresh_folder(spark, "layout")
+    enriched = enriched_responses(spark, tables_dir)
+    path = write_stage(spark, **layout_responses(enriched), out=root, stage="responses")
+    return read_responses(spark, path, enriched.columns)
+
+
+def level_stats_layout(spark, tables_dir, out: str | None = None):
+    """Level statistics saved partitioned by level, read back from storage."""
+    from mutascreen.plans.build import layout_level_stats, read_level_stats
+    from mutascreen.session import fresh_folder
+    from mutascreen.sources.stages import write_stage
+
+    root = out or fresh_folder(spark, "layout")
+    path = write_stage(spark, **layout_level_stats(level_stats(spark, tables_dir)), out=root, stage="level_stats")
+    return read_level_stats(spark, path)

@@ -21,3 +21,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     normalize_line_ends("value").alias("text")))
+
+
+# Reference SQL (DuckDB, over the raw table as a view).
+NORMALIZED_PAGES_SQL = r"""
+SELECT page_id, fetched_at, regexp_replace(text, '\r\n?', chr(10), 'g') AS text FROM approval_pages"""
