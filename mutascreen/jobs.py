@@ -305,3 +305,71 @@ def level_stats_layout(spark, tables_dir, out: str | None = None):
     root = out or fresh_folder(spark, "layout")
     path = write_stage(spark, **layout_level_stats(level_stats(spark, tables_dir)), out=root, stage="level_stats")
     return read_level_stats(spark, path)
+
+
+# Streaming jobs. The raw table is read as a stream of arriving files; each
+# job runs until everything available has arrived and returns the kept table.
+def _stream_of(spark, tables_dir, name, required):
+    from mutascreen.sources.tables import table_path
+
+    schema = read_table(spark, tables_dir, name, required).schema
+    return spark.readStream.schema(schema).parquet(table_path(tables_dir, name) + "*")
+
+
+def _run(query):
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def streaming_enriched_responses(spark, tables_dir, out: str | None = None):
+    """Enrich responses as they arrive and append them to the enriched table."""
+    from mutascreen.session import fresh_folder
+    from mutascreen.streaming import jobs as S
+
+    root = out or fresh_folder(spark, "stream-enriched")
+    stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
+    _run(S.start_enriched_responses(stream, load_ligands(spark, tables_dir), load_pages(spark, tables_dir),
+                                    f"{root}/table", f"{root}/checkpoint"))
+    return S.read_appended(spark, f"{root}/table")
+
+
+def streaming_response_merge(spark, tables_dir, out: str | None = None):
+    """Upsert arriving responses into the current-version table."""
+    from mutascreen.session import fresh_folder
+    from mutascreen.streaming import jobs as S
+    from mutascreen.streaming.versioned import VersionedTable
+
+    root = out or fresh_folder(spark, "stream-merge")
+    stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
+    table = VersionedTable(spark, f"{root}/table", load_responses(spark, tables_dir).schema)
+    _run(S.start_response_merge(stream, table, f"{root}/checkpoint"))
+    return table.read()
+
+
+def streaming_level_stats(spark, tables_dir, out: str | None = None):
+    """Keep the per-level statistics current as responses arrive."""
+    from mutascreen.session import fresh_folder
+    from mutascreen.streaming import jobs as S
+    from mutascreen.streaming.versioned import VersionedTable
+
+    root = out or fresh_folder(spark, "stream-stats")
+    stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
+    table = VersionedTable(spark, f"{root}/table", S.level_stats_partials_schema(spark))
+    _run(S.start_level_stats(stream, load_ligands(spark, tables_dir), load_pages(spark, tables_dir),
+                             selected_mutations(spark, tables_dir), table, f"{root}/checkpoint"))
+    return S.level_stats_from_partials(table.read())
+
+
+def streaming_current_matrix(spark, tables_dir, out: str | None = None):
+    """Apply arriving matrix files to the current matrix."""
+    from mutascreen.session import fresh_folder
+    from mutascreen.streaming import jobs as S
+    from mutascreen.streaming.versioned import VersionedTable
+
+    root = out or fresh_folder(spark, "stream-matrix")
+    stream = _stream_of(spark, tables_dir, C.MATRIX_LINES, C.MATRIX_LINES_REQUIRED)
+    lines_schema = load_matrix_lines(spark, tables_dir).select("file_name", "released_at", "line_no", "line").schema
+    kept = VersionedTable(spark, f"{root}/table", lines_schema)
+    _run(S.start_current_matrix(stream, kept, f"{root}/checkpoint"))
+    return S.current_matrix_cells(kept.read())

@@ -1,0 +1,53 @@
+"""A table kept as numbered versions, one per streaming micro-batch."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedTable:
+    """Versions live in ``<root>/v=<n>``; a version is complete once committed.
+
+    Only the newest complete version is current; older versions stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest(self, before: int | None = None) -> int | None:
+        older = [v for v in self.versions() if before is None or v < before]
+        return older[-1] if older else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given version, or the current one; empty before the first."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write ``version``, replacing a partial copy left by a stopped attempt."""
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")
