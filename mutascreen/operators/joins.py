@@ -16,14 +16,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+# Default bound on the estimated bytes of a side that may be broadcast.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
-    The check runs a bounded job (it stops counting after ``max_rows + 1``
-    rows), so an unexpectedly large side never reaches the driver.
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size: Column | None = None,
+                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and, given a per-row
+    ``size`` estimate, at most ``max_bytes`` bytes.
+
+    One bounded job: it reads at most ``max_rows + 1`` rows, so an
+    unexpectedly large side never reaches the driver.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    head = df.limit(max_rows + 1)
+    if size is None:
+        return head.count() <= max_rows
+    n, total = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return n <= max_rows and total <= max_bytes
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size: Column | None = None,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it fits the bounds of ``fits_broadcast``, else ``df``."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, size, max_bytes) else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
