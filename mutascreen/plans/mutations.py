@@ -9,7 +9,7 @@ and zipped with their values; short lines are padded with NULL by the zip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.functions.text import before_first, csv_fields, first_csv_field, parse_level
@@ -19,6 +19,22 @@ from mutascreen.operators.joins import checked_broadcast, keep_keys
 HEADER_BROADCAST_FILES = 10_000
 
 
+def header_bytes() -> Column:
+    """Estimated bytes of one header row: its field and gene texts plus array overhead.
+
+    A header of a wide matrix holds tens of thousands of fields, so the file
+    count alone does not bound what a broadcast of the headers costs.
+    """
+    fields = F.coalesce(F.aggregate("variables", F.lit(0), lambda acc, v: acc + F.length(v) + 16), F.lit(0))
+    genes = F.coalesce(F.aggregate("genes", F.lit(0), lambda acc, v: acc + F.length(v) + 16), F.lit(0))
+    return (fields + genes).cast("bigint")
+
+
+def broadcast_headers(headers: DataFrame) -> DataFrame:
+    """Headers marked for broadcast when both their file count and bytes are bounded."""
+    return checked_broadcast(headers, HEADER_BROADCAST_FILES, size=header_bytes())
+
+
 def matrix_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_name``, ``released_at``, ``variables`` and ``genes`` arrays."""
     head = lines.where(F.col("line_no") == 0).select("file_name", "released_at", csv_fields("line").alias("fields"))
@@ -52,7 +68,7 @@ def line_cells(data: DataFrame, headers: DataFrame) -> DataFrame:
     Values beyond the header are ignored; fields missing from a short line
     are NULL.
     """
-    heads = checked_broadcast(headers.select("file_name", "variables", "genes"), HEADER_BROADCAST_FILES)
+    heads = broadcast_headers(headers.select("file_name", "variables", "genes"))
     joined = data.join(heads, "file_name")
     values = F.slice(csv_fields("line"), 2, F.size("variables"))
     cells = joined.select(*[c for c in data.columns if c != "line"],
