@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.columns import CASE_LEVEL, CONTROL_LEVEL, FOUR_KEYS, KEYS, LEVEL, MEASURES, stat_names
-from mutascreen.operators.joins import checked_broadcast
 from mutascreen.operators.stats import joined_level_stats, one_pass_contrast, split_levels
 
 CELL_COLUMNS = ("depmap_id", LEVEL, "gene")
@@ -28,9 +27,15 @@ def observations(enriched: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def observation_counts(enriched: DataFrame, selected: DataFrame) -> DataFrame:
-    """Size of the response-mutation join per gene and level, without building it."""
+    """Size of the response-mutation join per gene and level, without building it.
+
+    ``per_line`` holds one row per cell line, so no join key is hot on that
+    side. It is aggregated from the largest table, so it is not checked ahead
+    of time (that would read the responses twice); adaptive execution
+    broadcasts it when its measured size is small and shuffles it otherwise.
+    """
     per_line = enriched.groupBy("depmap_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = selected.select(*CELL_COLUMNS).join(checked_broadcast(per_line), "depmap_id")
+    joined = selected.select(*CELL_COLUMNS).join(per_line, "depmap_id")
     return joined.groupBy("gene", LEVEL).agg(F.sum("n").cast("bigint").alias("n_rows"),
                                              F.countDistinct("depmap_id").alias("n_responses"))
 
