@@ -242,6 +242,11 @@ def mutation_contrast_four_keys(spark, tables_dir):
     return CO.mutation_contrast(*_enriched_and_selected(spark, tables_dir), keys=C.FOUR_KEYS)
 
 
+def contrast_effect_sizes(spark, tables_dir):
+    """Cohen's d and Hedges' g of level 2 against level 0 per contrast group and measure."""
+    return CO.contrast_effect_sizes(*_enriched_and_selected(spark, tables_dir))
+
+
 def unpaired_contrast_groups(spark, tables_dir):
     """Level-2 and level-0 groups the contrast drops, and why."""
     return CO.unpaired_contrast_groups(level_stats(spark, tables_dir))
@@ -268,6 +273,7 @@ LEVEL_STATS_2_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\nSELECT * FROM level_stat
 MUTATION_CONTRAST_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.MUTATION_CONTRAST_SELECT
 MUTATION_CONTRAST_FOUR_KEYS_SQL = _OBSERVED + CO.LEVEL_STATS_FOUR_KEYS_CTE + "\n" + CO.MUTATION_CONTRAST_FOUR_KEYS_SELECT
 UNPAIRED_CONTRAST_GROUPS_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.UNPAIRED_CONTRAST_GROUPS_SELECT
+CONTRAST_EFFECT_SIZES_SQL = _OBSERVED + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
 
 
 # Saved stages and layouts. Without ``out`` they go to a new folder under

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.columns import MEASURES, STAT_FUNCS, stat_names
@@ -189,3 +189,95 @@ def one_pass_contrast(facts: DataFrame, features: DataFrame, on: str, keys: Sequ
     )
     paired = grouped.where((F.col(f"case_{count_name}") > 0) & (F.col(f"control_{count_name}") > 0))
     return differences(paired, stat_names(measures))
+
+
+def _m2(m):
+    return f"__m2_{m}"
+
+
+def _between(m):
+    return f"__between_{m}"
+
+
+def reduce_moments(facts: DataFrame, on: str, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Per join key and fact-side keys: row count and, per measure, count, sum
+    and the sum of squared deviations from the partial mean.
+
+    The squared deviations come from Spark's ``var_pop``, which is computed
+    with a numerically stable update; an infinite value makes them NaN.
+    """
+    fact_keys = [k for k in keys if k in facts.columns]
+    aggs = [F.count(F.lit(1)).alias(ROWS)]
+    for m in measures:
+        v = nan_to_null(F.col(m))
+        aggs += [F.count(v).alias(_c(m)), F.sum(v).alias(_s(m)), (F.var_pop(v) * F.count(v)).alias(_m2(m))]
+    return facts.select(on, *fact_keys, *measures).groupBy(on, *fact_keys).agg(*aggs)
+
+
+def _cohort_moments(joined: DataFrame, keys: Sequence[str], cohorts: dict, measures: Sequence[str]) -> DataFrame:
+    """Merge moment partials per key tuple and cohort (Chan's parallel update).
+
+    The merged square sum is the sum of the partial square sums plus
+    ``n_i * (mean_i - mean)^2`` for every partial; the cohort mean comes from
+    a window over the key tuple, so no large sums of squares are subtracted.
+    """
+    w = Window.partitionBy(*keys)
+    between = []
+    for name, is_in in cohorts.items():
+        for m in measures:
+            n_i, s_i = F.col(_c(m)), F.col(_s(m))
+            total, count = F.sum(F.when(is_in, s_i)).over(w), F.sum(F.when(is_in, n_i)).over(w)
+            mean = F.when(count > 0, total / count)
+            dev = F.when(is_in & (n_i > 0), n_i * F.pow(s_i / n_i - mean, 2))
+            between.append(dev.alias(f"{_between(m)}_{name}"))
+    spread = joined.select("*", *between)
+    aggs = []
+    for name, is_in in cohorts.items():
+        aggs.append(F.sum(F.when(is_in, F.col(ROWS)).otherwise(F.lit(0))).cast("bigint").alias(f"{name}_rows"))
+        for m in measures:
+            n = F.coalesce(F.sum(F.when(is_in, F.col(_c(m)))), F.lit(0)).cast("bigint")
+            m2 = F.sum(F.when(is_in, F.col(_m2(m)))) + F.sum(F.col(f"{_between(m)}_{name}"))
+            aggs += [n.alias(f"{name}_n_{m}"), F.sum(F.when(is_in, F.col(_s(m)))).alias(f"{name}_sum_{m}"),
+                     nan_to_null(m2).alias(f"{name}_m2_{m}")]
+    return spread.groupBy(*keys).agg(*aggs)
+
+
+def effect_sizes(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[str],
+                 level: str = "value", case: float = 2.0, control: float = 0.0,
+                 measures: Sequence[str] = MEASURES, partitions: int | None = None) -> DataFrame:
+    """Standardized case-minus-control differences per key tuple and measure.
+
+    Groups are the key tuples without NULL keys that hold observations at
+    both levels. Per measure: non-NULL counts, means (NULL and NaN skipped,
+    infinities counted), sample variances (NULL below two values or when a
+    value is infinite), the mean difference, the pooled standard deviation,
+    Cohen's d and Hedges' g (small-sample corrected). A statistic that is not
+    a number, or a division by a zero deviation, gives NULL.
+    """
+    features = without_null_keys(features.where(F.col(level).isin(case, control)), keys)
+    facts = without_null_keys(facts, keys)
+    reduced = reduce_moments(facts, on, keys, measures)
+    joined = join_reduced(reduced, features, on, [k for k in keys if k in facts.columns], partitions)
+    cohorts = {"case": F.col(level) == F.lit(case), "control": F.col(level) == F.lit(control)}
+    merged = _cohort_moments(joined, keys, cohorts, measures)
+    paired = merged.where((F.col("case_rows") > 0) & (F.col("control_rows") > 0))
+    per_measure = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"),
+                 *[F.col(f"{c}_{x}_{m}").alias(f"{c}_{x}") for c in cohorts for x in ("n", "sum", "m2")])
+        for m in measures]))
+    long = paired.select(*keys, per_measure.alias("s")).select(*keys, "s.*")
+    n1, n0 = F.col("case_n"), F.col("control_n")
+    mean1 = nan_to_null(F.when(n1 > 0, F.col("case_sum") / n1))
+    mean0 = nan_to_null(F.when(n0 > 0, F.col("control_sum") / n0))
+    var1 = F.when(n1 > 1, F.col("case_m2") / (n1 - 1))
+    var0 = F.when(n0 > 1, F.col("control_m2") / (n0 - 1))
+    dof = n1 + n0 - 2
+    pooled = F.when((n1 > 0) & (n0 > 0) & (dof > 0), F.sqrt((F.col("case_m2") + F.col("control_m2")) / dof))
+    diff = nan_to_null(mean1 - mean0)
+    d = F.when(pooled > 0, diff / pooled)
+    g = d * (F.lit(1.0) - F.lit(3.0) / (F.lit(4.0) * (n1 + n0) - F.lit(9.0)))
+    return long.select(*keys, "measure", n1.alias("case_n"), n0.alias("control_n"),
+                       mean1.alias("case_mean"), mean0.alias("control_mean"),
+                       var1.alias("case_variance"), var0.alias("control_variance"),
+                       diff.alias("mean_difference"), pooled.alias("pooled_sd"),
+                       d.alias("cohens_d"), g.alias("hedges_g"))

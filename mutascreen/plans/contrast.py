@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.columns import CASE_LEVEL, CONTROL_LEVEL, FOUR_KEYS, KEYS, LEVEL, MEASURES, stat_names
-from mutascreen.operators.stats import joined_level_stats, one_pass_contrast, split_levels
+from mutascreen.operators.stats import effect_sizes, joined_level_stats, one_pass_contrast, split_levels
 
 CELL_COLUMNS = ("depmap_id", LEVEL, "gene")
 
@@ -61,6 +61,18 @@ def mutation_contrast(enriched: DataFrame, selected: DataFrame, keys=KEYS, measu
                              case, control, measures, null_safe)
 
 
+def contrast_effect_sizes(enriched: DataFrame, selected: DataFrame, keys=KEYS, measures=MEASURES,
+                          case: float = CASE_LEVEL, control: float = CONTROL_LEVEL) -> DataFrame:
+    """Per contrast group and measure: cohort means, variances and standardized difference.
+
+    The groups are those of ``mutation_contrast``; the raw differences of
+    that table are put on a common scale (Cohen's d, Hedges' g), so groups
+    can be ranked by effect rather than by the units of each measure.
+    """
+    return effect_sizes(enriched, selected.select(*CELL_COLUMNS), "depmap_id", keys, LEVEL,
+                        case, control, measures)
+
+
 def unpaired_contrast_groups(stats: DataFrame, keys=KEYS, case: float = CASE_LEVEL,
                              control: float = CONTROL_LEVEL) -> DataFrame:
     """Case and control statistic rows the contrast drops, with the reason.
@@ -135,3 +147,36 @@ WHERE s.value IN (0, 2) AND NOT EXISTS (
   WHERE a.value = 2 AND b.value = 0
     AND a.screen_id = s.screen_id AND a.gene = s.gene AND a.tissue = s.tissue AND a.moa = s.moa AND a.name = s.name
     AND a.family_types = s.family_types AND a.family_names = s.family_names AND a.approved = s.approved)"""
+
+
+def _effect_sizes_sql(keys) -> str:
+    """Pair the level-2 and level-0 moments on all keys, one branch per measure."""
+    cols = ", ".join(keys)
+    moments = ",\n       ".join(
+        f"count({m}) AS n_{m}, CASE WHEN isnan(avg({m})) THEN NULL ELSE avg({m}) END AS mean_{m}, "
+        f"CASE WHEN count({m}) FILTER (WHERE isinf({m})) > 0 THEN NULL "
+        f"ELSE var_pop(CASE WHEN isinf({m}) THEN NULL ELSE {m} END) * count({m}) END AS m2_{m}"
+        for m in MEASURES)
+    cte = (f",\nmoment_rows AS (\nSELECT value, {cols}, count(*) AS n_rows,\n       {moments}\n"
+           f"FROM observation_rows GROUP BY value, {cols}\n)")
+    head = ", ".join(f"a.{k}" for k in keys)
+    cond = " AND ".join(f"a.{k} = b.{k}" for k in keys)
+    branches = []
+    for m in MEASURES:
+        n1, n0, dof = f"a.n_{m}", f"b.n_{m}", f"(a.n_{m} + b.n_{m} - 2)"
+        pooled = (f"CASE WHEN {n1} > 0 AND {n0} > 0 AND {dof} > 0 "
+                  f"THEN sqrt((a.m2_{m} + b.m2_{m}) / {dof}) END")
+        diff = f"CASE WHEN isnan(a.mean_{m} - b.mean_{m}) THEN NULL ELSE a.mean_{m} - b.mean_{m} END"
+        d = f"CASE WHEN {pooled} > 0 THEN ({diff}) / ({pooled}) END"
+        branches.append(
+            f"SELECT {head}, '{m}' AS measure, {n1} AS case_n, {n0} AS control_n, "
+            f"a.mean_{m} AS case_mean, b.mean_{m} AS control_mean, "
+            f"CASE WHEN {n1} > 1 THEN a.m2_{m} / ({n1} - 1) END AS case_variance, "
+            f"CASE WHEN {n0} > 1 THEN b.m2_{m} / ({n0} - 1) END AS control_variance, "
+            f"{diff} AS mean_difference, {pooled} AS pooled_sd, {d} AS cohens_d, "
+            f"({d}) * (1 - 3.0 / (4.0 * ({n1} + {n0}) - 9)) AS hedges_g\n"
+            f"FROM moment_rows a JOIN moment_rows b ON {cond}\nWHERE a.value = 2 AND b.value = 0")
+    return cte, "\nUNION ALL\n".join(branches)
+
+
+CONTRAST_EFFECT_SIZES_CTE, CONTRAST_EFFECT_SIZES_SELECT = _effect_sizes_sql(KEYS)

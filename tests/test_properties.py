@@ -117,3 +117,78 @@ def test_version_merge_is_incremental(spark, rows, cut):
     twice = merge_versions(latest_versions(first, keys, "loaded_at"), second, keys, "loaded_at")
     assert _bag(once) == _bag(twice)
     assert _bag(merge_versions(once, whole, keys, "loaded_at")) == _bag(once)
+
+
+def _brute_effect_sizes(joined_rows, measures):
+    """Effect sizes from the materialised pairs, with exact variances (``statistics``)."""
+    import math
+    import statistics
+    groups = {}
+    for r in joined_rows:
+        key = tuple(r[k] for k in KEYS)
+        if any(v is None for v in key) or r["value"] not in (0.0, 2.0):
+            continue
+        groups.setdefault(key, {0.0: [], 2.0: []})[r["value"]].append(r)
+    out = []
+    for key, cohorts in groups.items():
+        if not cohorts[2.0] or not cohorts[0.0]:
+            continue
+        for m in measures:
+            vals = {lv: [r[m] for r in rs if r[m] is not None and not math.isnan(r[m])] for lv, rs in cohorts.items()}
+            mean = {lv: (None if not v or math.isnan(sum(v)) else sum(v) / len(v)) for lv, v in vals.items()}
+            finite = {lv: all(math.isfinite(x) for x in v) for lv, v in vals.items()}
+            var = {lv: (statistics.variance(v) if len(v) > 1 and finite[lv] else None) for lv, v in vals.items()}
+            n1, n0 = len(vals[2.0]), len(vals[0.0])
+            diff = None if mean[2.0] is None or mean[0.0] is None else mean[2.0] - mean[0.0]
+            diff = None if diff is not None and math.isnan(diff) else diff
+            pooled = None
+            if n1 > 0 and n0 > 0 and n1 + n0 > 2 and finite[2.0] and finite[0.0]:
+                ss = sum((x - mean[2.0]) ** 2 for x in vals[2.0]) + sum((x - mean[0.0]) ** 2 for x in vals[0.0])
+                pooled = math.sqrt(ss / (n1 + n0 - 2))
+            d = diff / pooled if diff is not None and pooled else None
+            g = d * (1 - 3 / (4 * (n1 + n0) - 9)) if d is not None else None
+            out.append((*key, m, n1, n0, mean[2.0], mean[0.0], var[2.0], var[0.0], diff, pooled, d, g))
+    return sorted((tuple(_norm(v) for v in r) for r in out), key=_key)
+
+
+big = st.one_of(st.none(), st.sampled_from([1e8, 1e8 + 0.5, 1e8 - 0.25, 3.0, -2.5, float("inf"), float("nan")]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["C1", "C2", "C3"]), st.sampled_from(["S1", "S2"]),
+                          st.sampled_from(["a", None]), big, measure), min_size=1, max_size=30),
+       st.lists(st.tuples(st.sampled_from(["C1", "C2", "C4"]), st.sampled_from(["G1", "G2"]),
+                          st.sampled_from([0.0, 1.0, 2.0, None])), min_size=1, max_size=12))
+def test_effect_sizes_equal_brute_force(spark, facts, cells):
+    from mutascreen.operators.stats import effect_sizes
+    rows = [(d, s, "T", "m", n, "f", "g", 0, a, 1.0, 0.5, b, a, b) for d, s, n, a, b in facts]
+    responses = spark.createDataFrame(rows, FACTS)
+    features = spark.createDataFrame(cells, "depmap_id string, gene string, value double")
+    got = effect_sizes(responses, features, "depmap_id", KEYS, measures=("lower_limit", "auc", "slope"))
+    joined = responses.join(features, "depmap_id").collect()
+    want = _brute_effect_sizes(joined, ("lower_limit", "auc", "slope"))
+    have = _bag(got)
+    assert len(have) == len(want)
+    for x, y in zip(have, want):
+        for p, q in zip(x, y):
+            assert (p is None and q is None) or (p is not None and q is not None and
+                                                 (p == q or abs(p - q) <= 1e-6 * max(1.0, abs(q)))), (x, y)
+
+
+def test_effect_sizes_of_one_hot_cell_line(spark):
+    # Made-up rows: one cell line holds most responses; level-2 and level-0 genes split them.
+    rows = [("HOT", "S1", "T", "m", "a", "f", "g", 0, float(i % 7), 1.0, 0.5, 0.1 * i, 1.0, 1.0) for i in range(400)]
+    rows += [("C2", "S1", "T", "m", "a", "f", "g", 0, 10.0, 1.0, 0.5, 5.0, 1.0, 1.0),
+             ("C2", "S1", "T", "m", "a", "f", "g", 0, 12.0, 1.0, 0.5, None, 1.0, 1.0)]
+    responses = spark.createDataFrame(rows, FACTS)
+    features = spark.createDataFrame([("HOT", "G1", 2.0), ("C2", "G1", 0.0), ("HOT", "G2", 0.0)],
+                                     "depmap_id string, gene string, value double")
+    from mutascreen.operators.stats import effect_sizes
+    got = {(r.gene, r.measure): r for r in effect_sizes(responses, features, "depmap_id", KEYS,
+                                                        measures=("lower_limit", "auc")).collect()}
+    want = _brute_effect_sizes(responses.join(features, "depmap_id").collect(), ("lower_limit", "auc"))
+    assert set(got) == {("G1", "lower_limit"), ("G1", "auc")} and len(want) == 2
+    assert got[("G1", "auc")].control_n == 1 and got[("G1", "auc")].case_n == 400
+    for w in want:
+        r = got[(w[1], w[8])]
+        assert _close(r.cohens_d, w[17]) and _close(r.case_variance, w[13])
