@@ -22,8 +22,10 @@ SLICE_BYTES = 2_000_000
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes that end a word, as flags by byte value: white space, or all ASCII but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -85,10 +87,10 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SPACE) -> Words:
     """Words of the documents whose bytes are ``data[offsets[i]:offsets[i + 1]]``."""
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     step = np.diff(inside)
     starts, ends = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     cuts = offsets[1:-1]
