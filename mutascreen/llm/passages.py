@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mutascreen.llm import earlier_matches, fm_index
 from mutascreen.llm.repeats import COMMON, Index, Unit, repeated_spans
-from mutascreen.llm.sequences import text_slices, words
+from mutascreen.llm.sequences import ranges, text_slices, words
 
 WORD_WINDOWS = Unit(size=35, gram=16, of_words=True, shard_items=500_000)
 BYTE_WINDOWS = Unit(size=400, gram=200, of_words=False, shard_items=1_000_000)
@@ -40,12 +40,6 @@ def _covered(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 def _remove(of_words: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +54,7 @@ def _remove(of_words: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 if of_words:
                     # Each kept word with one byte after it, which becomes the space.
                     starts, lengths = found.starts[~gone], (found.ends - found.starts)[~gone] + 1
-                    kept = np.append(data, 32).astype(np.uint8)[_ranges(starts, lengths)]
+                    kept = np.append(data, 32).astype(np.uint8)[ranges(starts, lengths)]
                     kept[np.cumsum(lengths) - 1] = 32
                     cuts = np.append(0, np.cumsum(lengths))[bounds - removed]
                     kept = [kept[a : max(a, b - 1)].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]

@@ -119,3 +119,36 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
         width *= 2
     rest = size - width
     return np.minimum(out[:-rest], out[rest:]) if rest else out
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def document_shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each document's runs of ``size`` words, and its first one.
+
+    A document with fewer words has a single shingle of all that it has.
+    """
+    first, last = found.first[:-1], found.first[1:]
+    counts = np.maximum(1, last - first - size + 1)
+    starts = ranges(first, counts)
+    ends = np.minimum(starts + size, np.repeat(last, counts))
+    hashes = window_hashes(running(found.hashes, WORD_BASE), starts, ends, WORD_BASE)
+    return hashes, np.append(0, np.cumsum(counts))
+
+
+def label_occurrences(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Make equal hashes of one document differ, by how many of them came before."""
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    keys = mix(hashes ^ mix(owner + np.uint64(1)))
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
+    before = np.arange(len(keys)) - np.repeat(new, np.diff(np.append(new, len(keys))))
+    again = np.flatnonzero(before)
+    out = hashes.copy()
+    out[order[again]] = mix(out[order[again]] + before[again].astype(np.uint64))
+    return out
