@@ -1,20 +1,21 @@
 """Near-duplicate texts by Order MinHash and banded alignment.
 
-Texts are compared as sequences of 5-word shingles (letters and digits, lower
-case), where the second copy of a shingle in a text is another item than the
-first. The similarity of two texts is the length of their longest common
-subsequence over the number of shingles in either: unlike a set similarity, it
-falls when passages change places. One minus it is a metric.
+Texts are read as sequences of 5-word shingles (letters and digits, lower case),
+where the second copy of a shingle in a text is another item than the first. An
+alignment pairs equal shingles in the same order in both texts; similarity is the
+number of words under paired shingles over the words of either text. It is at
+least the share of common shingles, unless passages change places, and a single
+changed word costs one word, not five shingles.
 
 1. *Sketch*: for each of ``SKETCHES`` hash functions, a text's ``PICKS``
-   smallest shingles, in text order. Two texts of similarity 0.8 agree in one
-   with probability 0.5, so they miss each other once in 60,000 pairs.
-2. *Candidates*: of the texts that agree in a sketch, each is aligned with the
-   smallest one only, so large groups of copies make no more pairs than texts.
-   Texts that turn out to differ from it, and those that could still be close
-   to such a text by the triangle inequality, are grouped again by one more
-   sketch, until no group has any left.
+   smallest shingles, in text order. Two texts that share 0.8 of their shingles
+   agree in one with probability 0.5, and miss each other once in 60,000 pairs.
+2. *Candidates*: of the texts that agree in a sketch, each is aligned with one
+   leader only, so large groups of copies make no more pairs than texts.
 3. *Classes*: connected components over all links of at least the threshold.
+   Where the texts of a group are in several classes, they are grouped again by
+   one more sketch and get ``LEADERS`` new leaders, up to ``TURNS`` times. Pairs
+   that are in one class already are not compared.
 
 Null texts count as empty. All texts without a word are copies of each other.
 """
@@ -36,6 +37,9 @@ from mutascreen.llm.staging import stored
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 SKETCHES, PICKS = 16, 3
+#: Rounds of grouping, and leaders of each group after the first. Only groups of
+#: many texts that are all nearly similar enough could use more.
+TURNS, LEADERS = 3, 4
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -89,38 +93,50 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(rows, pa.binary())], ["text_key", "shingles"])
 
 
+def _longest_increasing(values: np.ndarray) -> np.ndarray:
+    """Indexes of a longest increasing subsequence."""
+    if (values[1:] > values[:-1]).all():
+        return np.arange(len(values))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = []
+    for k, x in enumerate(values.tolist()):
+        at = bisect_left(tails, x)
+        before.append(ends[at - 1] if at else -1)
+        tails[at : at + 1], ends[at : at + 1] = [x], [k]
+    out = [ends[-1]]
+    while before[out[-1]] >= 0:
+        out.append(before[out[-1]])
+    return np.array(out[::-1])
+
+
 def aligned(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Similarity of two sequences without repeated items; 0 if it is under ``least``.
+    """Share of aligned words of two texts, given as shingles without repeats; 0 if under ``least``.
 
-    In an alignment that good, no item moves by more than the items that have no partner.
+    In an alignment that good, no shingle moves by more than the words without a partner.
     """
-    wanted = least * (len(a) + len(b)) / (1 + least)
-    if min(len(a), len(b)) < wanted:
+    more = SHINGLE_WORDS - 1
+    n = len(a) + len(b) + 2 * more
+    wanted = least * n / (1 + least)
+    if min(len(a), len(b)) + more < wanted:
         return 0.0
     _, i, j = np.intersect1d(a, b, return_indices=True)
-    near = np.abs(i - j) <= len(a) + len(b) - 2 * wanted
-    i, j = i[near], j[near]
-    j = j[np.argsort(i)]
-    if (j[1:] > j[:-1]).all():
-        common = len(j)
-    else:
-        tails: list[int] = []
-        for x in j.tolist():
-            at = bisect_left(tails, x)
-            tails[at : at + 1] = [x]
-        common = len(tails)
-    return common / (len(a) + len(b) - common) if common >= wanted else 0.0
+    near = np.abs(i - j) <= n - 2 * wanted
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if not len(i):
+        return 0.0
+    kept = _longest_increasing(j)
+    covered = min(SHINGLE_WORDS + int(np.minimum(np.diff(x[kept]), SHINGLE_WORDS).sum()) for x in (i, j))
+    return covered / (n - covered) if covered >= wanted else 0.0
 
 
 def _align(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # Below twice the threshold's distance, nothing near one text can be near the other.
-    least = max(0.0, 1 - 2 * (1 - threshold))
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["leader_shingles"].to_pylist(), batch["member_shingles"].to_pylist())
-            found = [aligned(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), least) for a, b in pairs]
-            yield pa.RecordBatch.from_arrays([batch["leader"], batch["member"], pa.array(found, pa.float64())], ["leader", "member", "similarity"])
+            near = [aligned(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), threshold) > 0 for a, b in pairs]
+            yield pa.RecordBatch.from_arrays([batch["leader"], batch["member"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return align
 
@@ -129,48 +145,49 @@ def _with_key(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
-def near_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of near-duplicate ``texts`` (``text_key``, ``text``)."""
+def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``node`` and ``root`` of the near-duplicates among ``texts`` (``text_key``, ``text``), but for the roots."""
     sketched = stored(texts.mapInArrow(_sketch, "text_key long, sketches array<long>"), "sketches").dropDuplicates(["text_key"])
-    groups = sketched.select("text_key", F.posexplode("sketches").alias("last", "group"))
-    groups = stored(_shared(groups), "sketch-groups")
+    groups = sketched.select("text_key", F.col("text_key").alias("root"), F.posexplode("sketches").alias("last", "group"))
+    groups = stored(_undecided(groups), "sketch-groups")
     wanted = groups.select("text_key").distinct()
     sequences = stored(
         texts.join(wanted, "text_key").mapInArrow(_sequences, "text_key long, shingles binary").dropDuplicates(["text_key"]),
         "shingle-sequences",
     )
     side = lambda name: sequences.select(F.col("text_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    links: DataFrame | None = None
-    while True:
-        leaders = groups.groupBy("group").agg(F.min("text_key").alias("leader"))
-        led = groups.join(leaders, "group").where("text_key != leader").withColumnRenamed("text_key", "member")
-        pairs = led.select("leader", "member").distinct().join(side("member"), "member").join(side("leader"), "leader")
-        judged = stored(pairs.mapInArrow(_align(threshold), "leader long, member long, similarity double"), "aligned-pairs")
-        found = judged.where(F.col("similarity") >= threshold).select(F.col("leader").alias("a"), F.col("member").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        if judged.where(F.col("similarity") < threshold).isEmpty():
-            return links
-        led = led.join(judged, ["leader", "member"])
-        closest = led.where(F.col("similarity") < threshold).groupBy("group").agg(F.max("similarity").alias("closest"))
-        left = led.join(closest, "group").where(F.col("similarity") <= F.col("closest") + (1 - threshold))
-        finer = (
-            left.select(F.col("member").alias("text_key"), "group", F.col("last").alias("used")).join(sketched, "text_key")
-            .select("text_key", "group", "used", F.posexplode("sketches").alias("last", "sketch")).where("last > used")
-            .select("text_key", "last", F.xxhash64("group", "sketch").alias("group"))
-        )
-        groups = stored(_shared(finer), "sketch-groups")
-
-
-def _shared(groups: DataFrame) -> DataFrame:
-    """Only the groups of two texts or more."""
-    many = groups.groupBy("group").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
+    roots = None
+    for turn in range(TURNS):
+        # One order of all texts for each leader, so that the groups of similar texts share them.
+        orders = range(LEADERS * turn, LEADERS * turn + (LEADERS if turn else 1))
+        first = F.array(*[F.min(F.struct(F.xxhash64(F.lit(k), "text_key"), F.col("text_key").alias("leader"), F.col("root").alias("leader_root"))) for k in orders])
+        leaders = groups.groupBy("group").agg(first.alias("first")).select("group", F.inline("first")).drop("col1")
+        pairs = groups.join(leaders, "group").where("root != leader_root").select("leader", F.col("text_key").alias("member")).distinct()
+        pairs = pairs.join(side("member"), "member").join(side("leader"), "leader")
+        links = pairs.mapInArrow(_align(threshold), "a long, b long")
+        roots = components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+        if turn == TURNS - 1:
+            break
+        left = groups.drop("root").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+        left = _undecided(left.select("text_key", F.coalesce("root", "text_key").alias("root"), F.col("last").alias("used"), "group"))
+        finer = left.join(sketched, "text_key").select("text_key", "root", "used", "group", F.posexplode("sketches").alias("last", "sketch"))
+        finer = finer.where("last > used").select("text_key", "root", "last", F.xxhash64("group", "sketch").alias("group"))
+        groups = stored(_undecided(finer), "sketch-groups")
+        if groups.isEmpty():
+            break
+    return roots
+
+
+def _undecided(groups: DataFrame) -> DataFrame:
+    """Only the groups with texts of two classes or more."""
+    many = groups.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return groups.join(many.select("group"), "group")
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id`` and ``text_key`` of every document with the ``class_key`` that near-duplicates share."""
     texts = _with_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    roots = components(near_links(texts.select("text_key", "text"), threshold)).withColumnRenamed("node", "text_key")
+    roots = near_duplicate_roots(texts.select("text_key", "text"), threshold).withColumnRenamed("node", "text_key")
     return texts.select("doc_id", "text_key").join(roots, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("root", "text_key").alias("class_key")
     )

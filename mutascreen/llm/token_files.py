@@ -121,9 +121,9 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int) -> Callable[[I
         with system.open_output_stream(f"{path}/{name}") as sink:
             writer = SequenceWriter(sink, id_type, length)
             for batch in batches:
-                ids, counts = encoder.encode(batch["text"])
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                writer.add(batch["doc_id"].to_pylist(), ids, counts + 1)
+                for row, end, ids, counts in encoder.encode(batch["text"]):
+                    ids = np.insert(ids, np.cumsum(counts), end_id)
+                    writer.add(batch["doc_id"].slice(row, end - row).to_pylist(), ids, counts + 1)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [f"{folder}/{name}"], "n_ids": [writer.total]})
 

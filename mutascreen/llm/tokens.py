@@ -8,6 +8,7 @@ come again and again, so their ids are kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -17,9 +18,9 @@ import pyarrow.compute as pc
 from mutascreen.llm.sequences import ranges, text_slices
 
 #: Pieces that a Python worker keeps at most before it starts anew.
-KEPT_PIECES = 1_500_000
-#: Bytes of text whose pieces are told apart at once.
-SLICE_BYTES = 8_000_000
+KEPT_PIECES = 800_000
+#: Bytes of text whose pieces are told apart at once, and pieces encoded at once.
+SLICE_BYTES, BATCH_PIECES = 4_000_000, 5_000
 
 _BYTE = np.arange(256)
 _LETTER = ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122)
@@ -44,8 +45,10 @@ class PieceEncoder:
         self.ends = np.zeros(1 << 16, np.int64)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch([p.decode() for p in pieces], add_special_tokens=False)
-        lists = [e.ids for e in encoded]
+        lists: list[list[int]] = []
+        for k in range(0, len(pieces), BATCH_PIECES):
+            texts = [p.decode() for p in pieces[k : k + BATCH_PIECES]]
+            lists += [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         n, used = len(self.known), int(self.ends[len(self.known) - 1]) if self.known else 0
         ends = used + np.cumsum([len(x) for x in lists])
         if ends[-1] > len(self.ids):
@@ -66,12 +69,14 @@ class PieceEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts, one after the other, and the number for each; nulls are empty."""
+    def encode(self, text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Token ids of runs of texts, one after the other, and the number for each; nulls are empty.
+
+        Each run comes with its first and end row.
+        """
         special = np.zeros(len(text), bool)
         for token in self.added:
             special |= pc.match_substring(text, token).fill_null(False).to_numpy(zero_copy_only=False)
-        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for row, end, data, offsets in text_slices(text, SLICE_BYTES):
             if len(self.known) > KEPT_PIECES:
                 self._forget()
@@ -84,9 +89,7 @@ class PieceEncoder:
             piece = np.array([self.known[p] for p in distinct], np.int64)[coded.indices.to_numpy()] if distinct else np.zeros(0, np.int64)
             starts = np.where(piece > 0, self.ends[piece - 1], 0)
             n = self.ends[piece] - starts
-            ids.append(self.ids[ranges(starts, n)])
-            counts.append(np.diff(np.append(0, np.cumsum(n))[np.searchsorted(cuts, offsets)]))
-        return np.concatenate(ids), np.concatenate(counts)
+            yield row, end, self.ids[ranges(starts, n)], np.diff(np.append(0, np.cumsum(n))[np.searchsorted(cuts, offsets)])
 
 
 @cache
