@@ -152,7 +152,6 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base rules and the learned list, with their own columns."""
-    statistics = stored(with_statistics(documents), "quality-statistics")
-    reject = base_failed() | rejects(learn_from_labels(statistics, labels))
-    kept = statistics.where(~reject).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    rules = learn_from_labels(stored(with_statistics(documents), "quality-statistics"), labels)
+    judged = documents.select(F.struct("*").alias("document"), text_statistics(F.col("text")).alias("s")).select("document", "s.*")
+    return judged.where(~(base_failed() | rejects(rules))).select("document.*")
