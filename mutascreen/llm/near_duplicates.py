@@ -13,9 +13,8 @@ changed word costs one word, not five shingles.
 2. *Candidates*: of the texts that agree in a sketch, each is aligned with one
    leader only, so large groups of copies make no more pairs than texts.
 3. *Classes*: connected components over all links of at least the threshold.
-   Where the texts of a group are in several classes, they are grouped again by
-   one more sketch and get ``LEADERS`` new leaders, up to ``TURNS`` times. Pairs
-   that are in one class already are not compared.
+   A group whose texts are in several classes then gets ``LEADERS`` new leaders,
+   up to ``TURNS`` times. Pairs that are in one class already are not compared.
 
 Null texts count as empty. All texts without a word are copies of each other.
 """
@@ -37,9 +36,9 @@ from mutascreen.llm.staging import stored
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 SKETCHES, PICKS = 16, 3
-#: Rounds of grouping, and leaders of each group after the first. Only groups of
-#: many texts that are all nearly similar enough could use more.
-TURNS, LEADERS = 3, 4
+#: Rounds of comparisons, and leaders of each group after the first round. Only
+#: large groups of texts that are all about as similar as the threshold could use more.
+TURNS, LEADERS = 3, 8
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -148,7 +147,7 @@ def _with_key(documents: DataFrame) -> DataFrame:
 def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``node`` and ``root`` of the near-duplicates among ``texts`` (``text_key``, ``text``), but for the roots."""
     sketched = stored(texts.mapInArrow(_sketch, "text_key long, sketches array<long>"), "sketches").dropDuplicates(["text_key"])
-    groups = sketched.select("text_key", F.col("text_key").alias("root"), F.posexplode("sketches").alias("last", "group"))
+    groups = sketched.select("text_key", F.col("text_key").alias("root"), F.explode("sketches").alias("group"))
     groups = stored(_undecided(groups), "sketch-groups")
     wanted = groups.select("text_key").distinct()
     sequences = stored(
@@ -169,10 +168,7 @@ def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD) -> Data
         if turn == TURNS - 1:
             break
         left = groups.drop("root").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-        left = _undecided(left.select("text_key", F.coalesce("root", "text_key").alias("root"), F.col("last").alias("used"), "group"))
-        finer = left.join(sketched, "text_key").select("text_key", "root", "used", "group", F.posexplode("sketches").alias("last", "sketch"))
-        finer = finer.where("last > used").select("text_key", "root", "last", F.xxhash64("group", "sketch").alias("group"))
-        groups = stored(_undecided(finer), "sketch-groups")
+        groups = stored(_undecided(left.select("text_key", F.coalesce("root", "text_key").alias("root"), "group")), "sketch-groups")
         if groups.isEmpty():
             break
     return roots
