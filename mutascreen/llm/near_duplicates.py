@@ -201,6 +201,6 @@ def keep_one_of_each(documents: DataFrame, threshold: float = THRESHOLD) -> Data
     classes = stored(near_duplicate_classes(documents, threshold), "text-classes")
     least = classes.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
     kept = least.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
-    keyed = _with_key(documents.withColumnRenamed("text_key", "own_text_key") if "text_key" in documents.columns else documents)
+    keyed = _with_key(documents.select(F.struct("*").alias("document"), "doc_id", "text"))
     same = (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return keyed.join(kept, same).dropDuplicates(["text_key"]).select(*keyed.drop("text_key").columns)
+    return keyed.join(kept, same).dropDuplicates(["text_key"]).select("document.*")
