@@ -11,8 +11,8 @@ next one), which decides for any document how often it is used. Running totals
 are taken in two steps, within ``SLICES`` slices and over them, so a source
 that holds most of the corpus is spread over many tasks.
 
-Null sources are one source, the last; null texts have no words and are never
-needed; equal rows are used equally often; an empty table gives an empty mix.
+Null sources are one source, the last; null texts have no words and are used
+like the documents beside them in the queue; equal rows are used equally often; an empty table gives an empty mix.
 """
 
 from __future__ import annotations

@@ -145,7 +145,7 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 140 for s in target)
     assert sum(target.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
     mixed = mixing.mixed(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r["times"] for r in rows if r["size"])
+    assert mixed.columns == docs.columns and mixed.count() == sum(r["times"] for r in rows)
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
