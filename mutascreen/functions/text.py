@@ -42,9 +42,8 @@ def name_and_alias(c) -> tuple[Column, Column]:
     is none. ``'a (B, C)'`` gives ``a`` and ``B, C``; ``'a (B) (C)'`` gives ``a``
     and ``B)``.
     """
-    stripped = F.regexp_replace(_col(c), r"\)+$", "")
-    parts = F.split(F.concat(stripped, F.lit(" (")), r" \(", -1)
-    return F.get(parts, 0), F.get(parts, 1)
+    parts = F.split(F.rtrim(_col(c), F.lit(")")), r" \(", -1)
+    return F.get(parts, 0), F.when(_col(c).isNotNull(), F.coalesce(F.get(parts, 1), F.lit("")))
 
 
 def normalize_line_ends(c) -> Column:

@@ -243,8 +243,12 @@ def mutation_contrast_four_keys(spark, tables_dir):
 
 
 def contrast_effect_sizes(spark, tables_dir):
-    """Cohen's d and Hedges' g of level 2 against level 0 per contrast group and measure."""
-    return CO.contrast_effect_sizes(*_enriched_and_selected(spark, tables_dir))
+    """Cohen's d and Hedges' g of level 2 against level 0 per contrast group and measure.
+
+    Each response counts once, however many approved products its compound has.
+    """
+    inputs = load_responses(spark, tables_dir), load_ligands(spark, tables_dir), load_pages(spark, tables_dir)
+    return CO.contrast_effect_sizes(RE.enrich_responses(*inputs, fan_out=False), selected_mutations(spark, tables_dir))
 
 
 def unpaired_contrast_groups(spark, tables_dir):
@@ -273,7 +277,10 @@ LEVEL_STATS_2_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\nSELECT * FROM level_stat
 MUTATION_CONTRAST_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.MUTATION_CONTRAST_SELECT
 MUTATION_CONTRAST_FOUR_KEYS_SQL = _OBSERVED + CO.LEVEL_STATS_FOUR_KEYS_CTE + "\n" + CO.MUTATION_CONTRAST_FOUR_KEYS_SELECT
 UNPAIRED_CONTRAST_GROUPS_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.UNPAIRED_CONTRAST_GROUPS_SELECT
-CONTRAST_EFFECT_SIZES_SQL = _OBSERVED + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
+_APPROVED_ONCE = """LEFT JOIN (
+    SELECT generic, generic AS brand FROM approved_pairs UNION SELECT brand, brand FROM approved_pairs
+  ) p"""
+CONTRAST_EFFECT_SIZES_SQL = _OBSERVED.replace("LEFT JOIN approved_pairs p", _APPROVED_ONCE) + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
 
 
 # Saved stages and layouts. Without ``out`` they go to a new folder under

@@ -18,7 +18,7 @@ from mutascreen.plans import contrast as CO
 from mutascreen.plans import ligands as LI
 from mutascreen.plans import mutations as MU
 from mutascreen.plans import responses as RE
-from mutascreen.sources.stages import laid_out, path_exists, stage_path, write_stage
+from mutascreen.sources.stages import is_finished, laid_out, stage_path, write_stage
 
 STAGES = (
     "ligands", "ligand_families", "approvals", "approved_names", "responses_raw", "responses",
@@ -34,7 +34,7 @@ RESPONSE_BLOOM_COLUMNS = tuple(c for c in RESPONSE_FILTER_COLUMNS if c != "appro
 def layout_responses(enriched: DataFrame) -> dict:
     """Write arguments that lay enriched responses out for key filters."""
     return {
-        "df": laid_out(enriched, ("screen_id", "name"), ("screen_id", "name", "tissue", "moa", "depmap_id")),
+        "df": laid_out(enriched, ("screen_id", "name"), ("approved", "screen_id", "name", "tissue", "moa", "depmap_id")),
         "partition_by": ("approved",),
         "bloom_filters": RESPONSE_BLOOM_COLUMNS,
     }
@@ -43,7 +43,7 @@ def layout_responses(enriched: DataFrame) -> dict:
 def layout_level_stats(stats: DataFrame) -> dict:
     """Write arguments that partition statistics by level, clustered by leading keys."""
     return {
-        "df": laid_out(stats, (LEVEL, "screen_id", "gene", "tissue"), ("screen_id", "gene", "tissue")),
+        "df": laid_out(stats, (LEVEL, "screen_id", "gene", "tissue"), (LEVEL, "screen_id", "gene", "tissue")),
         "partition_by": (LEVEL,),
     }
 
@@ -73,7 +73,7 @@ def build(spark: SparkSession, responses: DataFrame, lines: DataFrame, ligands:
 
     def save(stage, make, reader=None, **kwargs):
         path = stage_path(out, stage)
-        if overwrite or not path_exists(spark, path):
+        if overwrite or not is_finished(spark, path):
             spec = make()
             if isinstance(spec, DataFrame):
                 spec = {"df": spec}

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark committed the stage; a stopped overwrite leaves one that is not."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def stage_path(out: str, stage: str) -> str:
     return f"{out.rstrip('/')}/{stage}"
 
@@ -38,6 +43,9 @@ def laid_out(df: DataFrame, cluster_by: Sequence[str] = (), sort_by: Sequence[st
              n_files: int | None = None) -> DataFrame:
     """Range-partition rows by ``cluster_by`` and sort each file by ``sort_by``.
 
+    A table written in partitions keeps the order only if ``sort_by`` starts
+    with the partition columns; else the writer sorts again by these alone.
+
     Each output file then covers a narrow range of the leading keys, so
     Parquet min/max statistics let equality and range filters skip files and
     row groups. Without ``n_files`` adaptive execution sizes the partitions.
@@ -71,7 +79,7 @@ def write_stage(spark: SparkSession, df: DataFrame, out: str, stage: str, *,
     """
     target = stage_path(out, stage)
     exists = path_exists(spark, target)
-    if exists and not overwrite:
+    if exists and not overwrite and is_finished(spark, target):
         raise StageExistsError(f"stage {stage} already exists at {target}")
     if exists:
         _writer(df, partition_by, bloom_filters, options).mode("overwrite").parquet(target)

@@ -48,6 +48,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
 
+    def read_before(self, version: int) -> DataFrame:
+        """The newest version before ``version``; empty if there is none.
+
+        A batch that runs again merges into what it found the first time.
+        """
+        older = self.latest(before=version)
+        return self.spark.createDataFrame([], self.schema) if older is None else self.read(older)
+
     def write(self, df: DataFrame, version: int) -> None:
         """Write ``version``, replacing a partial copy left by a stopped attempt."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")

@@ -1,3 +1,7 @@
+import glob
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +38,26 @@ def test_stage_is_not_replaced_unless_asked(spark, scratch):
     assert spark.read.parquet(scratch + "/s").count() == 5
 
 
+def test_stopped_overwrite_is_not_taken_for_finished(spark, scratch):
+    inputs = golden.frames(spark)
+    out = scratch + "/out"
+    first = dict(build(spark, *inputs, out).collect())
+    # A stage without Spark's commit marker stands for an overwrite that stopped half-way.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(out + "/stopped")
+    os.rename(out + "/ligands", out + "/kept")
+    os.rename(out + "/stopped", out + "/ligands")
+    assert dict(build(spark, *inputs, out).collect()) == first
+
+
+def test_level_stats_files_stay_in_key_order(spark, scratch):
+    jobs.level_stats_layout(spark, __import__("compare").data_dir("sf0.001"), scratch)
+    files = glob.glob(scratch + "/level_stats/value=*/*.parquet")
+    assert files
+    for file in files:
+        keys = [tuple((v is not None, v) for v in r.values()) for r in pq.read_table(file, columns=["screen_id", "gene", "tissue"]).to_pylist()]
+        assert keys == sorted(keys)
+
+
 def test_missing_or_mistyped_input_columns_fail_first(spark):
     responses = golden.frames(spark)[0]
     with pytest.raises(InputSchemaError, match="missing column depmap_id"):

@@ -9,6 +9,7 @@ NAME_ALIAS = [
     ("a (B)", "a", "B"), ("a", "a", ""), ("a (B, C)", "a", "B, C"), ("a (B) (C)", "a", "B)"),
     ("a (B (C))", "a", "B"), ("a(B)", "a(B", ""), ("a (B) ", "a", "B) "), ("a (B) and c (D)", "a", "B) and c"),
     (" ", " ", ""), (")", "", ""),
+    ("a (B)\u2028", "a", "B)\u2028"), (None, None, None),
 ]
 TISSUE = [("A_LUNG", "LUNG"), ("D_SOFT_TISSUE", "SOFT_TISSUE"), ("X", None), ("X_", ""), ("_Y", "Y"),
           (None, None), ("x_lung", "lung")]
