@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mutascreen.llm.sequences import BYTE_BASE, NOT_ALPHANUMERIC, running, text_slices, window_hashes, words
 
 #: Labelled texts that the model is fitted on at most; they are drawn by a hash.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Features are hashed to so many numbers; beginnings of words have so many bytes.
 BUCKETS, PREFIXES = 1 << 20, (4, 5, 6, 7)
 #: Terms of which one may stand for another in a sentence, by kind.
@@ -87,7 +87,7 @@ def swapped(text: pa.Array) -> pa.Array:
 
 
 def fit(examples: pa.Table, penalty: float = 10.0, ridge: float = 0.02, steps: int = 300) -> Model:
-    """Fit ``toxic`` from ``features``; ``other`` holds those of the counterfactual text."""
+    """Fit ``toxic`` from ``features``; ``other`` holds those of the counterfactual text, if there is one."""
     toxic = examples["toxic"].to_numpy().astype(float)
     weights = np.zeros(BUCKETS)
     share = toxic.mean() if len(toxic) else 0.0
@@ -97,7 +97,8 @@ def fit(examples: pa.Table, penalty: float = 10.0, ridge: float = 0.02, steps: i
 
     def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
         lists = examples[name].combine_chunks()
-        return np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        return np.repeat(np.arange(len(toxic), dtype=np.int32), lengths), lists.flatten().to_numpy()
 
     row, feature = flat("features")
     # Features that go with either label more than chance explains.
@@ -113,13 +114,14 @@ def fit(examples: pa.Table, penalty: float = 10.0, ridge: float = 0.02, steps: i
         return rows[keep], number[features[keep]]
 
     row, feature = known(row, feature)
+    paired = examples["other"].is_valid().to_numpy()
     other_row, other = known(*flat("other"))
     n, w, b = len(toxic), np.zeros(len(chosen)), bias
     mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
         logit = np.bincount(row, w[feature], n) + b
         error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic
-        change = np.bincount(row, w[feature], n) - np.bincount(other_row, w[other], n)
+        change = paired * (logit - b - np.bincount(other_row, w[other], n))
         slope = np.bincount(feature, (error + penalty * change)[row], len(w)) - np.bincount(other, penalty * change[other_row], len(w))
         gradient = np.append(slope / n + ridge * w / np.sqrt(n), error.mean())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -135,8 +137,10 @@ def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     for batch in batches:
-        text = batch["text"].fill_null("")
-        yield pa.RecordBatch.from_arrays([batch["toxic"], lists(text), lists(swapped(text))], ["toxic", "features", "other"])
+        text = pc.utf8_lower(batch["text"].fill_null(""))
+        other = swapped(text)
+        other = pc.if_else(pc.not_equal(text, other), lists(other), pa.scalar(None, pa.list_(pa.int32())))
+        yield pa.RecordBatch.from_arrays([batch["toxic"], lists(text), other], ["toxic", "features", "other"])
 
 
 def learn(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
