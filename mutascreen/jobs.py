@@ -351,24 +351,24 @@ def streaming_response_merge(spark, tables_dir, out: str | None = None):
     """Upsert arriving responses into the current-version table."""
     from mutascreen.session import fresh_folder
     from mutascreen.streaming import jobs as S
-    from mutascreen.streaming.versioned import VersionedTable
+    from mutascreen.streaming.batches import BatchTable
 
     root = out or fresh_folder(spark, "stream-merge")
     stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
-    table = VersionedTable(spark, f"{root}/table", load_responses(spark, tables_dir).schema)
+    table = BatchTable(spark, f"{root}/table", load_responses(spark, tables_dir).schema)
     _run(S.start_response_merge(stream, table, f"{root}/checkpoint"))
-    return table.read()
+    return S.current_responses(table.read())
 
 
 def streaming_level_stats(spark, tables_dir, out: str | None = None):
     """Keep the per-level statistics current as responses arrive."""
     from mutascreen.session import fresh_folder
     from mutascreen.streaming import jobs as S
-    from mutascreen.streaming.versioned import VersionedTable
+    from mutascreen.streaming.batches import BatchTable
 
     root = out or fresh_folder(spark, "stream-stats")
     stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
-    table = VersionedTable(spark, f"{root}/table", S.level_stats_partials_schema(spark))
+    table = BatchTable(spark, f"{root}/table", S.level_stats_partials_schema(spark))
     _run(S.start_level_stats(stream, load_ligands(spark, tables_dir), load_pages(spark, tables_dir),
                              selected_mutations(spark, tables_dir), table, f"{root}/checkpoint"))
     return S.level_stats_from_partials(table.read())
@@ -378,11 +378,11 @@ def streaming_current_matrix(spark, tables_dir, out: str | None = None):
     """Apply arriving matrix files to the current matrix."""
     from mutascreen.session import fresh_folder
     from mutascreen.streaming import jobs as S
-    from mutascreen.streaming.versioned import VersionedTable
+    from mutascreen.streaming.batches import BatchTable
 
     root = out or fresh_folder(spark, "stream-matrix")
     stream = _stream_of(spark, tables_dir, C.MATRIX_LINES, C.MATRIX_LINES_REQUIRED)
     lines_schema = load_matrix_lines(spark, tables_dir).select("file_name", "released_at", "line_no", "line").schema
-    kept = VersionedTable(spark, f"{root}/table", lines_schema)
+    kept = BatchTable(spark, f"{root}/table", lines_schema)
     _run(S.start_current_matrix(stream, kept, f"{root}/checkpoint"))
     return S.current_matrix_cells(kept.read())

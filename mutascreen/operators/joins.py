@@ -1,8 +1,7 @@
 """Join operators.
 
-Lookups are broadcast only after their row count has been checked against a
-bound; above it the join falls back to a shuffle join, where adaptive
-execution splits skewed partitions.
+Each is one plan at every size. Adaptive execution broadcasts a side whose
+measured size is small, and otherwise splits skewed partitions of the shuffle.
 """
 
 from __future__ import annotations
@@ -12,43 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on the rows of a side that may be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Default bound on the estimated bytes of a side that may be broadcast.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size: Column | None = None,
-                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and, given a per-row
-    ``size`` estimate, at most ``max_bytes`` bytes.
-
-    One bounded job: it reads at most ``max_rows + 1`` rows, so an
-    unexpectedly large side never reaches the driver.
-    """
-    head = df.limit(max_rows + 1)
-    if size is None:
-        return head.count() <= max_rows
-    n, total = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
-    return n <= max_rows and total <= max_bytes
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size: Column | None = None,
-                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it fits the bounds of ``fits_broadcast``, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, size, max_bytes) else df
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Left equi-join to a lookup whose key is unique, so no row is added.
 
     The lookup's key column is kept; rows without a match get NULLs.
     """
-    right = checked_broadcast(lookup, max_broadcast_rows)
-    return df.join(right, df[left_on] == right[right_on], "left")
+    return df.join(lookup, df[left_on] == lookup[right_on], "left")
 
 
 def alias_table(pairs: DataFrame, candidates: Sequence[str], alias: str = "alias") -> DataFrame:
@@ -62,8 +30,7 @@ def alias_table(pairs: DataFrame, candidates: Sequence[str], alias: str = "alias
 
 
 def match_any(df: DataFrame, pairs: DataFrame, on: str, candidates: Sequence[str],
-              flag: str = "matched", fan_out: bool = True,
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              flag: str = "matched", fan_out: bool = True) -> DataFrame:
     """Left join of ``df`` to ``pairs`` where ``df[on]`` equals any candidate.
 
     The OR condition is rewritten as an equi-join on an exploded alias column,
@@ -74,15 +41,13 @@ def match_any(df: DataFrame, pairs: DataFrame, on: str, candidates: Sequence[str
     """
     aliases = alias_table(pairs.select(*candidates).distinct(), candidates, "__alias")
     aliases = aliases.select("__alias") if fan_out else aliases.select("__alias").distinct()
-    right = checked_broadcast(aliases, max_broadcast_rows)
-    joined = df.join(right, df[on] == right["__alias"], "left")
+    joined = df.join(aliases, df[on] == aliases["__alias"], "left")
     return joined.withColumn(flag, F.col("__alias").isNotNull().cast("int")).drop("__alias")
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str],
-              max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a semi-join)."""
-    return df.join(checked_broadcast(keys, max_broadcast_rows), on, "left_semi")
+    return df.join(keys, on, "left_semi")
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:

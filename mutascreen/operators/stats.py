@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from mutascreen.columns import MEASURES, STAT_FUNCS, stat_names
 from mutascreen.functions.text import nan_to_null
-from mutascreen.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 
 ROWS = "__n"
 
@@ -92,36 +91,19 @@ def merged_stats(measures: Sequence[str] = MEASURES, when: Column | None = None,
     return cols
 
 
-def join_reduced(reduced: DataFrame, features: DataFrame, on: str, fact_keys: Sequence[str],
-                 partitions: int | None = None, salt_buckets: int = 64,
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner join of reduced facts to features on ``on``, planned for skew.
-
-    The join output is far larger than either input (every fact row meets
-    every feature row of its key), and the join key may be skewed. When the
-    features fit a broadcast, the reduced facts are hash-partitioned by their
-    own keys with an explicit partition count (adaptive execution would size
-    tasks by the small input and put the large output on a few tasks), then
-    joined map-side; an aggregation whose keys include ``fact_keys`` then
-    needs no further shuffle. Otherwise both sides are shuffled on the join
-    key plus a salt derived from the fact keys, so one hot join key spreads
-    over ``salt_buckets`` tasks; the salt is deterministic, so a recomputed
-    task sees the same rows.
+def join_reduced(reduced: DataFrame, features: DataFrame, on: str) -> DataFrame:
+    """Inner join of reduced facts to features on ``on``, by sort and merge.
+
+    Features are often exploded from a few compressed bytes, which the planner
+    takes for a small table and would broadcast. A merge join holds neither side
+    in memory, and adaptive execution splits a key that many facts share.
     """
-    if fits_broadcast(features, max_broadcast_rows):
-        n = partitions or max(2 * reduced.sparkSession.sparkContext.defaultParallelism,
-                              int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        spread = reduced.repartition(n, *fact_keys) if fact_keys else reduced.repartition(n)
-        return spread.join(F.broadcast(features), on, "inner")
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in fact_keys]) if fact_keys else F.lit(0), F.lit(salt_buckets))
-    salted_facts = reduced.withColumn("__salt", salt)
-    salted_features = features.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_facts.join(salted_features, [on, "__salt"], "inner").drop("__salt")
+    return reduced.join(features.hint("merge"), on)
 
 
 def joined_level_stats(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[str],
                        level: str = "value", measures: Sequence[str] = MEASURES,
-                       count_name: str = "number_of_records", partitions: int | None = None) -> DataFrame:
+                       count_name: str = "number_of_records") -> DataFrame:
     """Statistics per ``level`` and ``keys`` over ``facts`` joined to ``features``.
 
     ``features`` holds ``on``, ``level`` and the keys the facts lack (such as
@@ -130,7 +112,7 @@ def joined_level_stats(facts: DataFrame, features: DataFrame, on: str, keys: Seq
     without facts, contribute nothing (inner join).
     """
     reduced = reduce_facts(facts, on, keys, measures)
-    joined = join_reduced(reduced, features, on, [k for k in keys if k in facts.columns], partitions)
+    joined = join_reduced(reduced, features, on)
     counted = F.sum(F.when(F.col(level).isNotNull(), F.col(ROWS)).otherwise(F.lit(0)))
     return (joined.groupBy(level, *keys)
             .agg(counted.cast("bigint").alias(count_name), *merged_stats(measures)))
@@ -167,7 +149,7 @@ def differences(paired: DataFrame, stats: Sequence[str], case_prefix: str = "cas
 def one_pass_contrast(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[str],
                       level: str = "value", case: float = 2.0, control: float = 0.0,
                       measures: Sequence[str] = MEASURES, null_safe: bool = False,
-                      count_name: str = "number_of_records", partitions: int | None = None) -> DataFrame:
+                      count_name: str = "number_of_records") -> DataFrame:
     """Case-minus-control statistics per key tuple in one aggregation.
 
     Only features at the two levels are joined. Each group gets conditional
@@ -179,7 +161,7 @@ def one_pass_contrast(facts: DataFrame, features: DataFrame, on: str, keys: Sequ
     if not null_safe:
         facts, features = without_null_keys(facts, keys), without_null_keys(features, keys)
     reduced = reduce_facts(facts, on, keys, measures)
-    joined = join_reduced(reduced, features, on, [k for k in keys if k in facts.columns], partitions)
+    joined = join_reduced(reduced, features, on)
     is_case, is_control = F.col(level) == F.lit(case), F.col(level) == F.lit(control)
     grouped = joined.groupBy(*keys).agg(
         F.sum(F.when(is_case, F.col(ROWS)).otherwise(F.lit(0))).cast("bigint").alias(f"case_{count_name}"),
@@ -244,7 +226,7 @@ def _cohort_moments(joined: DataFrame, keys: Sequence[str], cohorts: dict, measu
 
 def effect_sizes(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[str],
                  level: str = "value", case: float = 2.0, control: float = 0.0,
-                 measures: Sequence[str] = MEASURES, partitions: int | None = None) -> DataFrame:
+                 measures: Sequence[str] = MEASURES) -> DataFrame:
     """Standardized case-minus-control differences per key tuple and measure.
 
     Groups are the key tuples without NULL keys that hold observations at
@@ -257,7 +239,7 @@ def effect_sizes(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[
     features = without_null_keys(features.where(F.col(level).isin(case, control)), keys)
     facts = without_null_keys(facts, keys)
     reduced = reduce_moments(facts, on, keys, measures)
-    joined = join_reduced(reduced, features, on, [k for k in keys if k in facts.columns], partitions)
+    joined = join_reduced(reduced, features, on)
     cohorts = {"case": F.col(level) == F.lit(case), "control": F.col(level) == F.lit(control)}
     merged = _cohort_moments(joined, keys, cohorts, measures)
     paired = merged.where((F.col("case_rows") > 0) & (F.col("control_rows") > 0))

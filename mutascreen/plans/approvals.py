@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mutascreen.columns import APPROVAL_MARKER
 from mutascreen.functions.text import name_and_alias
-from mutascreen.operators.joins import alias_table, checked_broadcast
+from mutascreen.operators.joins import alias_table
 from mutascreen.operators.sections import explode_sections
 
 
@@ -56,7 +56,7 @@ def approval_list_changes(pages: DataFrame) -> DataFrame:
     """
     order = pages.select("page_id", "fetched_at").withColumn(
         "prev_page_id", F.lag("page_id").over(Window.orderBy("fetched_at", "page_id")))
-    order = checked_broadcast(order.where(F.col("prev_page_id").isNotNull()))
+    order = order.where(F.col("prev_page_id").isNotNull())
     listed = approvals(pages).select("page_id", "disease", "generic", "brand").distinct()
     triple = ["disease", "generic", "brand"]
     current = listed.join(order, "page_id")
@@ -74,7 +74,6 @@ def compound_approval(responses: DataFrame, pages: DataFrame) -> DataFrame:
     names = responses.where(F.col("name").isNotNull()).select("name").distinct()
     per_alias = (alias_table(approved_names(pages), ["generic", "brand"], "alias")
                  .groupBy("alias").agg(F.count(F.lit(1)).alias("matching_pairs")))
-    per_alias = checked_broadcast(per_alias)
     joined = names.join(per_alias, names["name"] == per_alias["alias"], "left")
     pairs = F.coalesce(F.col("matching_pairs"), F.lit(0)).cast("bigint")
     return joined.select("name", (pairs > 0).cast("int").alias("approved"), pairs.alias("matching_pairs"))

@@ -21,18 +21,19 @@ CELL_COLUMNS = ("depmap_id", LEVEL, "gene")
 
 
 def observations(enriched: DataFrame, selected: DataFrame) -> DataFrame:
-    """Every enriched response paired with every selected cell of its cell line."""
+    """Every enriched response paired with every selected cell of its cell line.
+
+    The join is by sort and merge, for the reason given at ``join_reduced``.
+    """
     cells = selected.select("depmap_id", "variable", LEVEL, "gene")
-    return enriched.join(cells, "depmap_id").select(*enriched.columns, "variable", LEVEL, "gene")
+    return enriched.join(cells.hint("merge"), "depmap_id").select(*enriched.columns, "variable", LEVEL, "gene")
 
 
 def observation_counts(enriched: DataFrame, selected: DataFrame) -> DataFrame:
     """Size of the response-mutation join per gene and level, without building it.
 
     ``per_line`` holds one row per cell line, so no join key is hot on that
-    side. It is aggregated from the largest table, so it is not checked ahead
-    of time (that would read the responses twice); adaptive execution
-    broadcasts it when its measured size is small and shuffles it otherwise.
+    side; adaptive execution broadcasts it when its measured size is small.
     """
     per_line = enriched.groupBy("depmap_id").agg(F.count(F.lit(1)).alias("n"))
     joined = selected.select(*CELL_COLUMNS).join(per_line, "depmap_id")

@@ -9,30 +9,11 @@ and zipped with their values; short lines are padded with NULL by the zip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.functions.text import before_first, csv_fields, first_csv_field, parse_level
-from mutascreen.operators.joins import checked_broadcast, keep_keys
-
-# Bound on the number of matrix files whose headers are broadcast together.
-HEADER_BROADCAST_FILES = 10_000
-
-
-def header_bytes() -> Column:
-    """Estimated bytes of one header row: its field and gene texts plus array overhead.
-
-    A header of a wide matrix holds tens of thousands of fields, so the file
-    count alone does not bound what a broadcast of the headers costs.
-    """
-    fields = F.coalesce(F.aggregate("variables", F.lit(0), lambda acc, v: acc + F.length(v) + 16), F.lit(0))
-    genes = F.coalesce(F.aggregate("genes", F.lit(0), lambda acc, v: acc + F.length(v) + 16), F.lit(0))
-    return (fields + genes).cast("bigint")
-
-
-def broadcast_headers(headers: DataFrame) -> DataFrame:
-    """Headers marked for broadcast when both their file count and bytes are bounded."""
-    return checked_broadcast(headers, HEADER_BROADCAST_FILES, size=header_bytes())
+from mutascreen.operators.joins import keep_keys
 
 
 def matrix_headers(lines: DataFrame) -> DataFrame:
@@ -68,7 +49,7 @@ def line_cells(data: DataFrame, headers: DataFrame) -> DataFrame:
     Values beyond the header are ignored; fields missing from a short line
     are NULL.
     """
-    heads = broadcast_headers(headers.select("file_name", "variables", "genes"))
+    heads = headers.select("file_name", "variables", "genes")
     joined = data.join(heads, "file_name")
     values = F.slice(csv_fields("line"), 2, F.size("variables"))
     cells = joined.select(*[c for c in data.columns if c != "line"],
@@ -90,7 +71,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
     """Per cell line, its data lines in the latest release holding it; identical lines once."""
     data = data_lines(lines)
     latest = data.groupBy("depmap_id").agg(F.max("released_at").alias("released_at"))
-    kept = data.join(checked_broadcast(latest), ["depmap_id", "released_at"], "left_semi")
+    kept = data.join(latest, ["depmap_id", "released_at"], "left_semi")
     return kept.dropDuplicates(["file_name", "line"])
 
 
@@ -135,7 +116,7 @@ def matrix_release_changes(lines: DataFrame) -> DataFrame:
     ranked = (releases.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("depmap_id").orderBy(F.col("released_at").desc())))
         .where(F.col("rank") <= 2))
-    kept = (data.join(checked_broadcast(ranked), ["depmap_id", "released_at"])
+    kept = (data.join(ranked, ["depmap_id", "released_at"])
             .dropDuplicates(["file_name", "line"]))
     cells = line_cells(kept, matrix_headers(lines))
     new = cells.where(F.col("rank") == 1).select(
@@ -152,7 +133,7 @@ def matrix_validation(lines: DataFrame) -> DataFrame:
     Counted per line from the field arrays, without unpivoting the matrix.
     """
     heads = matrix_headers(lines).select("file_name", "released_at", F.size("variables").alias("n_columns"))
-    data = data_lines(lines).drop("released_at").join(checked_broadcast(heads, HEADER_BROADCAST_FILES), "file_name")
+    data = data_lines(lines).drop("released_at").join(heads, "file_name")
     fields = csv_fields("line")
     values = F.slice(fields, 2, F.col("n_columns"))
     present = F.size(F.filter(values, lambda v: parse_level(v).isNotNull()))

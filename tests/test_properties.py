@@ -192,3 +192,17 @@ def test_effect_sizes_of_one_hot_cell_line(spark):
     for w in want:
         r = got[(w[1], w[8])]
         assert _close(r.cohens_d, w[17]) and _close(r.case_variance, w[13])
+
+
+def test_one_cell_line_with_most_responses_joins_without_jobs_while_planning(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, concat('L', id % 7), 'HOT') AS depmap_id", "'S' AS screen_id", "'T' AS tissue",
+                                          "concat('m', id % 50) AS moa", "cast(id % 11 AS double) AS auc")
+    cells = spark.range(8 * 40).selectExpr("if(id % 8 = 7, 'HOT', concat('L', id % 8)) AS depmap_id", "concat('G', id div 8) AS gene",
+                                           "if(id % 8 = 7, 2D, 0D) AS value")
+    spark.sparkContext.setJobGroup("planning", "")
+    stats = CO.joined_level_stats(rows, cells, "depmap_id", ["screen_id", "gene", "tissue", "moa"], measures=["auc"])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    direct = rows.join(cells, "depmap_id").groupBy("value", "screen_id", "gene", "tissue", "moa").agg(
+        F.count("value"), F.avg("auc"), F.min("auc"), F.max("auc"))
+    _same(_bag(stats), _bag(direct))
