@@ -15,9 +15,10 @@ MISSING_LEVEL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 # One CSV field after a comma: a double-quoted field (which may hold commas
 # and doubled quotes) or a run of non-comma characters. Every field is
 # preceded by a comma once one is prepended to the line, so each match
-# consumes at least one character and the scan is linear in the line length.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-_FIRST_FIELD = r'^("(?:[^"]|"")*"|[^,]*)'
+# consumes at least one character. Possessive repetition keeps the stack flat on
+# long lines; a quote that is never closed belongs to its field's text.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+_FIRST_FIELD = r'^("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _col(c) -> Column:

@@ -18,17 +18,17 @@ VERSION_KEYS = ("row_name", "measured_at")
 
 
 def _doubles_without_nan(df: DataFrame) -> list:
-    return [nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+    return [nan_to_null(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`")
             for f in df.schema.fields]
 
 
 def responses_raw(responses: DataFrame) -> DataFrame:
-    """All rows, ``target`` renamed ``targets``, NaN as NULL, plus ``tissue``.
+    """All rows, ``target`` renamed ``targets`` and ``disease.area`` ``disease_area``, NaN as NULL, plus ``tissue``.
 
     ``tissue`` is the text of ``ccle_name`` after its first underscore, NULL
     when there is none.
     """
-    clean = responses.select(*_doubles_without_nan(responses)).withColumnsRenamed({"target": "targets"})
+    clean = responses.select(*_doubles_without_nan(responses)).withColumnsRenamed({"target": "targets", "disease.area": "disease_area"})
     return clean.withColumn("tissue", after_first("ccle_name", "_"))
 
 

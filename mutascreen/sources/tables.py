@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +58,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Mapping[str, T.DataType],
-                   missing=CSV_MISSING_TOKENS) -> DataFrame:
+                   missing=CSV_MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read headed, quoted CSV files and bind typed columns by header name.
 
     Every field is read as text first; the missing-value tokens become NULL
     and the declared columns are cast to their types. Columns the schema does
-    not name are kept as text, so extra input columns pass through.
+    not name are kept as text, so extra input columns pass through. Quoted
+    fields may hold line ends; where none does, ``multi_line=False`` lets
+    several tasks share a large file.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("inferSchema", False).csv(path))
     absent = [c for c in schema if c not in raw.columns]
     if absent:
@@ -76,3 +79,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: Mapping[str, T.DataTy
             value = value.cast(schema[c])
         out.append(value.alias(c))
     return raw.select(*out)
+
+
+def read_matrix_files(spark: SparkSession, path: str, released_at: datetime | None = None) -> DataFrame:
+    """Read mutation matrix CSV files as raw lines, the shape of ``matrix_lines``.
+
+    The header is the line whose first field is empty and gets number 0. The other
+    lines get distinct positive numbers, which are not their places in the file.
+    Without ``released_at`` a file counts as released when it was last modified.
+    """
+    released = F.col("_metadata.file_modification_time") if released_at is None else F.lit(released_at)
+    number = F.when(F.col("value").rlike('^(?:"")?,'), F.lit(0)).otherwise(F.monotonically_increasing_id() + 1)
+    return spark.read.text(path).where(F.length("value") > 0).select(
+        F.col("_metadata.file_name").alias("file_name"), released.cast("timestamp").alias("released_at"),
+        number.cast("bigint").alias("line_no"), F.col("value").alias("line"))

@@ -42,6 +42,12 @@ def test_csv_fields(spark):
     assert _one(spark, lines, first_csv_field) == ["", "A", "", "a", "q,1"]
 
 
+def test_unclosed_quote_in_a_wide_line(spark):
+    line = 'A,"0.0' + ",1.0" * 20_000
+    assert _one(spark, [line], csv_fields) == [["A", '"0.0'] + ["1.0"] * 20_000]
+    assert _one(spark, ['"A' + ",1.0" * 20_000], first_csv_field) == ['"A']
+
+
 def test_levels(spark):
     tokens = ["0.0", "1.0", "2.0", "", "NA", "N/A", "NULL", "null", "NaN", "nan", "junk", None, "2"]
     assert _one(spark, tokens, parse_level) == [0.0, 1.0, 2.0] + [None] * 9 + [2.0]

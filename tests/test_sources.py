@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from mutascreen.plans.mutations import current_mutation_cells
+from mutascreen.plans.responses import responses_raw
 from mutascreen.sources.pages import read_documents
-from mutascreen.sources.tables import InputSchemaError, read_csv_table
+from mutascreen.sources.tables import InputSchemaError, read_csv_table, read_matrix_files
 
 SCHEMA = {"depmap_id": T.StringType(), "auc": T.DoubleType(), "passed": T.BooleanType()}
 
@@ -23,13 +25,13 @@ def test_csv_missing_tokens_become_null_and_types_are_bound(spark, scratch):
                   'depmap_id,auc,passed,note\n'
                   'ACH-1,0.5,true,"a, quoted ""note"""\n'
                   'NA,NaN,,N/A\n'
-                  'ACH-3,#N/A,false,plain\n'
+                  'ACH-3,#N/A,false,"two\nlines"\n'
                   ',1e3,null,\n')
     rows = read_csv_table(spark, path, SCHEMA).collect()
     assert [r.asDict() for r in rows] == [
         {"depmap_id": "ACH-1", "auc": 0.5, "passed": True, "note": 'a, quoted "note"'},
         {"depmap_id": None, "auc": None, "passed": None, "note": None},
-        {"depmap_id": "ACH-3", "auc": None, "passed": False, "note": "plain"},
+        {"depmap_id": "ACH-3", "auc": None, "passed": False, "note": "two\nlines"},
         {"depmap_id": None, "auc": 1000.0, "passed": None, "note": None},
     ]
     schema = read_csv_table(spark, path, SCHEMA).schema
@@ -48,3 +50,17 @@ def test_documents_are_read_whole_with_line_ends_normalised(spark, scratch):
     rows = {os.path.basename(r.file_name): r.text for r in read_documents(spark, scratch).collect()}
     assert rows == {"a.txt": "Heading\nitem one\nitem two (Brand)\n",
                     "b.txt": "old\nmac\nends\n\nblank line kept"}
+
+
+def test_matrix_files_become_cells(spark, scratch):
+    _write(scratch, "damaging.csv", ",G1 (1),G2 (2)\r\nACH-1,0.0,2.0\r\nACH-2,,1.0\r\n")
+    cells = current_mutation_cells(read_matrix_files(spark, scratch)).select("depmap_id", "variable", "value", "gene")
+    assert sorted(map(tuple, cells.collect()), key=str) == [
+        ("ACH-1", "G1 (1)", 0.0, "G1"), ("ACH-1", "G2 (2)", 2.0, "G2"),
+        ("ACH-2", "G1 (1)", None, "G1"), ("ACH-2", "G2 (2)", 1.0, "G2")]
+
+
+def test_response_file_with_a_dotted_column(spark, scratch):
+    path = _write(scratch, "screen.csv", "ccle_name,target,disease.area,auc\nX_LUNG,T1,oncology,0.5\n")
+    row = responses_raw(read_csv_table(spark, path, {"auc": T.DoubleType()})).first()
+    assert row.asDict() == {"ccle_name": "X_LUNG", "targets": "T1", "disease_area": "oncology", "auc": 0.5, "tissue": "LUNG"}
