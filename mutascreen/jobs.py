@@ -251,6 +251,11 @@ def contrast_effect_sizes(spark, tables_dir):
     return CO.contrast_effect_sizes(RE.enrich_responses(*inputs, fan_out=False), selected_mutations(spark, tables_dir))
 
 
+def gene_effect_ranking(spark, tables_dir):
+    """The ten genes per screen, mechanism and measure whose damage shifts response most."""
+    return CO.gene_effect_ranking(contrast_effect_sizes(spark, tables_dir))
+
+
 def unpaired_contrast_groups(spark, tables_dir):
     """Level-2 and level-0 groups the contrast drops, and why."""
     return CO.unpaired_contrast_groups(level_stats(spark, tables_dir))
@@ -280,7 +285,10 @@ UNPAIRED_CONTRAST_GROUPS_SQL = _OBSERVED + CO.LEVEL_STATS_CTE + "\n" + CO.UNPAIR
 _APPROVED_ONCE = """LEFT JOIN (
     SELECT generic, generic AS brand FROM approved_pairs UNION SELECT brand, brand FROM approved_pairs
   ) p"""
-CONTRAST_EFFECT_SIZES_SQL = _OBSERVED.replace("LEFT JOIN approved_pairs p", _APPROVED_ONCE) + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
+_CELLS_ONCE = "JOIN (SELECT DISTINCT depmap_id, gene, value, NULL AS variable FROM selected_cells) s"
+_OBSERVED_ONCE = _OBSERVED.replace("LEFT JOIN approved_pairs p", _APPROVED_ONCE).replace("JOIN selected_cells s", _CELLS_ONCE)
+CONTRAST_EFFECT_SIZES_SQL = _OBSERVED_ONCE + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
+GENE_EFFECT_RANKING_SQL = f"WITH effect_rows AS MATERIALIZED (\n{CONTRAST_EFFECT_SIZES_SQL}\n)" + CO.GENE_EFFECT_RANKING_SELECT
 
 
 # Saved stages and layouts. Without ``out`` they go to a new folder under

@@ -256,7 +256,8 @@ def effect_sizes(facts: DataFrame, features: DataFrame, on: str, keys: Sequence[
     dof = n1 + n0 - 2
     pooled = F.when((n1 > 0) & (n0 > 0) & (dof > 0), F.sqrt((F.col("case_m2") + F.col("control_m2")) / dof))
     diff = nan_to_null(mean1 - mean0)
-    d = F.when(pooled > 0, diff / pooled)
+    # Merged partials of equal values may leave a deviation of rounding size.
+    d = F.when(pooled > 1e-12 * F.greatest(F.abs(mean1), F.abs(mean0)), diff / pooled)
     g = d * (F.lit(1.0) - F.lit(3.0) / (F.lit(4.0) * (n1 + n0) - F.lit(9.0)))
     return long.select(*keys, "measure", n1.alias("case_n"), n0.alias("control_n"),
                        mean1.alias("case_mean"), mean0.alias("control_mean"),

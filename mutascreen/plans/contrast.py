@@ -68,12 +68,29 @@ def contrast_effect_sizes(enriched: DataFrame, selected: DataFrame, keys=KEYS, m
 
     The groups are those of ``mutation_contrast``; the raw differences of
     that table are put on a common scale (Cohen's d, Hedges' g), so groups
-    can be ranked by effect rather than by the units of each measure.
+    can be ranked by effect rather than by the units of each measure. A
+    response counts once where several matrix headers share a gene.
     """
-    return effect_sizes(enriched, selected.select(*CELL_COLUMNS), "depmap_id", keys, LEVEL,
+    return effect_sizes(enriched, selected.select(*CELL_COLUMNS).distinct(), "depmap_id", keys, LEVEL,
                         case, control, measures)
 
 
+def gene_effect_ranking(effects: DataFrame, top: int = 10) -> DataFrame:
+    """Per screen, mechanism and measure, the ``top`` genes by absolute Hedges' g.
+
+    A gene scores its largest absolute g, rounded to 4 decimals, and is listed
+    with every contrast group that reaches it. Genes with equal scores share a
+    rank, so more than ``top`` may be listed; a score of 0 is not.
+    """
+    by = ["screen_id", "moa", "measure"]
+    scored = effects.withColumn("score", F.round(F.abs("hedges_g"), 4)).where("score > 0")
+    best = scored.withColumn("best", F.max("score").over(Window.partitionBy(*by, "gene"))).where("score = best")
+    group = F.struct("tissue", "name", F.col("case_n").alias("n_case"), F.col("control_n").alias("n_control"), "hedges_g")
+    genes = best.groupBy(*by, "gene", "score").agg(F.collect_list(group).alias("groups"))
+    ranked = genes.withColumn("rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("score")))).where(F.col("rank") <= top)
+    return ranked.select(*by, "rank", "gene", F.inline("groups"))
+
+
 def unpaired_contrast_groups(stats: DataFrame, keys=KEYS, case: float = CASE_LEVEL,
                              control: float = CONTROL_LEVEL) -> DataFrame:
     """Case and control statistic rows the contrast drops, with the reason.
@@ -181,3 +198,15 @@ def _effect_sizes_sql(keys) -> str:
 
 
 CONTRAST_EFFECT_SIZES_CTE, CONTRAST_EFFECT_SIZES_SELECT = _effect_sizes_sql(KEYS)
+
+# ``effect_rows`` holds the rows of the effect-size query.
+GENE_EFFECT_RANKING_SELECT = """
+SELECT screen_id, moa, measure, rank, gene, tissue, name, case_n AS n_case, control_n AS n_control, hedges_g
+FROM (
+  SELECT e.*, g.best, g.rank FROM effect_rows e JOIN (
+    SELECT *, CAST(rank() OVER (PARTITION BY screen_id, moa, measure ORDER BY best DESC) AS INTEGER) AS rank
+    FROM (SELECT screen_id, moa, measure, gene, max(round(abs(hedges_g), 4)) AS best FROM effect_rows
+          WHERE hedges_g IS NOT NULL GROUP BY ALL)
+  ) g USING (screen_id, moa, measure, gene)
+)
+WHERE rank <= 10 AND best > 0 AND round(abs(hedges_g), 4) = best"""
