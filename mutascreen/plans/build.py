@@ -7,6 +7,8 @@ the run recomputes from saved stages, not from the raw inputs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +63,18 @@ def read_responses(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def build(spark: SparkSession, responses: DataFrame, lines: DataFrame, ligands: DataFrame, pages: DataFrame,
-          out: str, *, overwrite: bool = False, with_observations: bool = False) -> DataFrame:
+          out: str, *, overwrite: bool = False, with_observations: bool = False,
+          selections: Mapping[str, tuple[float, Sequence[str]]] | None = None) -> DataFrame:
     """Write every stage under ``out`` and return ``(stage, n_rows)`` per stage.
 
     Finished stages are kept (a rerun after a stop only writes the missing
     ones) unless ``overwrite`` asks to replace them. ``observations``, the
-    response-mutation join, is written only when asked for.
+    response-mutation join, is written only when asked for. Each of the named
+    ``selections``, a level that genes must reach and grouping keys, adds the
+    stages ``level_stats_<name>`` and ``contrast_<name>``.
     """
+    if taken := {f"level_stats_{name}" for name in selections or {}} & set(STAGES):
+        raise ValueError(f"selections would replace the stages {', '.join(sorted(taken))}")
     wanted = [s for s in STAGES if with_observations or s != "observations"]
     counts = []
 
@@ -102,4 +109,8 @@ def build(spark: SparkSession, responses: DataFrame, lines: DataFrame, ligands:
         slices[level] = save(f"level_stats_{level}", lambda v=level: stats.where(F.col(LEVEL) == float(v)))
     case, control = slices[2].drop(LEVEL), slices[0].drop(LEVEL)
     save("contrast", lambda: differences(pair_cohorts(case, control, list(KEYS)), stat_names()))
+    for name, (level, keys) in (selections or {}).items():
+        chosen = MU.selected_mutations(cells, level)
+        save(f"level_stats_{name}", lambda: CO.level_stats(enriched, chosen, keys))
+        save(f"contrast_{name}", lambda: CO.mutation_contrast(enriched, chosen, keys))
     return spark.createDataFrame(counts, "stage string, n_rows bigint")

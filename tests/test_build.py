@@ -28,6 +28,16 @@ def test_rerun_completes_missing_stages_only(spark, scratch):
     assert dict(build(spark, *inputs, partial).collect()) == first
 
 
+def test_named_selection_is_stored_beside_the_usual_stages(spark, scratch):
+    inputs = golden.frames(spark)
+    counts = dict(build(spark, *inputs, scratch, selections={"by_tissue": (1.0, ["gene", "tissue"])}).collect())
+    assert set(counts) == set(STAGES) - {"observations"} | {"level_stats_by_tissue", "contrast_by_tissue"}
+    saved = spark.read.parquet(f"{scratch}/level_stats_by_tissue")
+    assert saved.columns[:3] == ["value", "gene", "tissue"] and saved.count() == counts["level_stats_by_tissue"] > 0
+    with pytest.raises(ValueError, match="level_stats_2"):
+        build(spark, *inputs, scratch, selections={"2": (2.0, ["gene"])})
+
+
 def test_stage_is_not_replaced_unless_asked(spark, scratch):
     df = spark.range(3)
     write_stage(spark, df, scratch, "s")
