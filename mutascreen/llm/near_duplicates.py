@@ -13,8 +13,11 @@ changed word costs one word, not five shingles.
 2. *Candidates*: of the texts that agree in a sketch, each is aligned with one
    leader only, so large groups of copies make no more pairs than texts.
 3. *Classes*: connected components over all links of at least the threshold.
-   A group whose texts are in several classes then gets ``LEADERS`` new leaders,
-   up to ``TURNS`` times. Pairs that are in one class already are not compared.
+   A group whose other texts are in several classes then gets ``LEADERS`` new
+   leaders, up to ``TURNS`` times.
+4. *Rest*: in groups that are still in several classes, all texts are compared
+   with each other, in blocks of bounded size. So every two texts that agree in a
+   sketch are aligned, unless links have put them in one class before.
 
 Null texts count as empty. All texts without a word are copies of each other.
 """
@@ -36,9 +39,10 @@ from mutascreen.llm.staging import stored
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 SKETCHES, PICKS = 16, 3
-#: Rounds of comparisons, and leaders of each group after the first round. Only
-#: large groups of texts that are all about as similar as the threshold could use more.
+#: Rounds of comparisons with leaders, and leaders of each group after the first round.
 TURNS, LEADERS = 3, 8
+#: Texts of a group that are compared with as many others at a time.
+BLOCK = 256
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -140,11 +144,79 @@ def _align(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return align
 
 
+def _compare(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Links between two blocks of one group, or within one if all rows are on side 0."""
+    more = SHINGLE_WORDS - 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("side")
+        keys, roots, side = (rows[c].to_numpy() for c in ("text_key", "root", "side"))
+        roots = roots.copy()
+        shingles = [np.frombuffer(x, np.uint32) for x in rows["shingles"].to_pylist()]
+        sketches = rows["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+        size = np.array([len(x) for x in shingles])
+        _, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+        owner = np.repeat(np.arange(len(size)), size)
+        # Word numbers over all texts: the last shingle of a text covers all its words before the next text.
+        place = np.arange(len(codes)) + more * owner
+        ends = np.cumsum(size)
+        shared = np.zeros(len(codes), bool)
+        # Texts that agree in several sketches meet in the group of the first one.
+        own = int((sketches[0] == rows["group"][0].as_py()).argmax())
+        links = []
+        for i in np.flatnonzero(side == 0):
+            others = (side == side[-1]) & (roots != roots[i]) & ((sketches == sketches[i]).argmax(axis=1) == own)
+            others[: i + 1] = False
+            if not others.any():
+                continue
+            # No alignment covers more words than all common shingles do.
+            mine = codes[ends[i] - size[i] : ends[i]]
+            shared[mine] = True
+            at = np.flatnonzero(shared[codes])
+            shared[mine] = False
+            covered = np.bincount(owner[at], np.minimum(np.diff(place[at], prepend=-SHINGLE_WORDS), SHINGLE_WORDS), len(size))
+            others &= covered >= threshold * (size + size[i] + 2 * more) / (1 + threshold) - 0.5
+            for j in np.flatnonzero(others):
+                if roots[i] != roots[j] and aligned(shingles[i], shingles[j], threshold) > 0:
+                    links.append((keys[i], keys[j]))
+                    roots[roots == roots[j]] = roots[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def _remaining_links(groups: DataFrame, sketched: DataFrame, sequences: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Links among all texts of each group that are in different classes.
+
+    A class of more than ``block`` texts has blocks of its own, which are not
+    compared with each other; the smaller classes of a group share theirs.
+    """
+    classes = groups.groupBy("group", "root").agg(F.count("*").alias("size"))
+    large = F.col("size") > block
+    blocks = (
+        classes.groupBy("group", F.when(large, F.col("root")).alias("only"))
+        .agg(F.ceil(F.sum("size") / block).alias("n"))
+    )
+    numbered = stored(blocks.select("group", "only", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block")), "blocks")
+    x, y = (numbered.select("group", F.struct("only", "block").alias(k)) for k in "xy")
+    pairs = x.join(y, "group").where("x <= y AND (x.only IS NULL OR NOT x.only <=> y.only)")
+    sides = F.when(F.expr("x = y"), F.array("x")).otherwise(F.array("x", "y"))
+    tasks = pairs.select("group", F.xxhash64("group", "x", "y").alias("task"), F.posexplode(sides).alias("side", "at"))
+    tasks = tasks.select("group", "task", "side", F.xxhash64("at").alias("at"))
+    sized = classes.select("group", "root", F.when(large, F.col("root")).alias("only"))
+    sized = sized.join(blocks.withColumnRenamed("group", "g").withColumnRenamed("only", "o"), F.expr("group = g AND only <=> o")).drop("g", "o")
+    part = F.struct("only", F.pmod(F.xxhash64("text_key"), "n").alias("block"))
+    members = groups.join(sized, ["group", "root"]).select("group", "root", "text_key", F.xxhash64(part).alias("at"))
+    rows = members.join(tasks, ["group", "at"]).drop("at").join(sketched, "text_key").join(sequences, "text_key")
+    return rows.groupBy("task").applyInArrow(_compare(threshold), "a long, b long")
+
+
 def _with_key(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
-def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK) -> DataFrame:
     """``node`` and ``root`` of the near-duplicates among ``texts`` (``text_key``, ``text``), but for the roots."""
     sketched = stored(texts.mapInArrow(_sketch, "text_key long, sketches array<long>"), "sketches").dropDuplicates(["text_key"])
     groups = sketched.select("text_key", F.col("text_key").alias("root"), F.explode("sketches").alias("group"))
@@ -165,13 +237,14 @@ def near_duplicate_roots(texts: DataFrame, threshold: float = THRESHOLD) -> Data
         pairs = pairs.join(side("member"), "member").join(side("leader"), "leader")
         links = pairs.mapInArrow(_align(threshold), "a long, b long")
         roots = components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
-        if turn == TURNS - 1:
-            break
-        left = groups.drop("root").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+        # All pairs of a leader are settled now, so only the other texts of its groups are left.
+        left = groups.drop("root").join(leaders.select("group", F.col("leader").alias("text_key")), ["group", "text_key"], "left_anti")
+        left = left.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
         groups = stored(_undecided(left.select("text_key", F.coalesce("root", "text_key").alias("root"), "group")), "sketch-groups")
         if groups.isEmpty():
-            break
-    return roots
+            return roots
+    links = _remaining_links(groups, sketched, sequences, threshold, block)
+    return components(links.unionByName(roots.toDF("a", "b")))
 
 
 def _undecided(groups: DataFrame) -> DataFrame:
@@ -180,10 +253,10 @@ def _undecided(groups: DataFrame) -> DataFrame:
     return groups.join(many.select("group"), "group")
 
 
-def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK) -> DataFrame:
     """``doc_id`` and ``text_key`` of every document with the ``class_key`` that near-duplicates share."""
     texts = _with_key(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    roots = near_duplicate_roots(texts.select("text_key", "text"), threshold).withColumnRenamed("node", "text_key")
+    roots = near_duplicate_roots(texts.select("text_key", "text"), threshold, block).withColumnRenamed("node", "text_key")
     return texts.select("doc_id", "text_key").join(roots, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("root", "text_key").alias("class_key")
     )

@@ -5,6 +5,7 @@ All texts, labels, URLs and keys in here are made up for the tests.
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -111,6 +112,27 @@ def test_near_duplicates_share_a_class(spark):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [0, 10, 6, 8, None]
 
 
+def many_classes():
+    """Pairs of texts with their own passages at the same two places of a common text; any other two are less alike."""
+    common = prose(20, 400).split()
+    places = list(itertools.combinations(range(0, 320, 20), 2))
+    texts = []
+    for k in range(2 * len(places)):
+        text = list(common)
+        for at in places[k % len(places)]:
+            text[at : at + 20] = prose(1000 * (k + 1) + at, 20).split()
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_near_copies_are_linked_in_a_large_group_of_many_classes(spark):
+    docs = table(spark, many_classes())
+    classes = collections.defaultdict(set)
+    for r in near_duplicates.near_duplicate_classes(docs, block=50).collect():
+        classes[r["class_key"]].add(r["doc_id"])
+    assert sorted(map(sorted, (c for c in classes.values() if c != {None}))) == [[k, k + 120] for k in range(120)]
+
+
 def test_benchmark_items_are_found_in_any_case(spark):
     item = prose(10, 30)
     texts = [prose(11, 80), prose(12, 40) + " " + item.upper() + "! " + prose(13, 40), item, item[:60], None, ""]
