@@ -24,8 +24,10 @@ from mutascreen.llm.staging import stored
 
 #: Labelled findings that the forest is trained on at most, drawn by a hash.
 TRAINING_ROWS = 50_000
-#: A candidate with up to two words before it.
-CANDIDATE = r"(?:[^\s]{1,30}\s+){0,2}+[\"'(<]?(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: A whole run of key characters, at any place in a text.
+CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: Up to two words before a candidate, and what touches it; read from the last characters before it.
+CONTEXT, CONTEXT_CHARACTERS = r"(?:\S+\s+){0,2}\S*\z", 100
 #: Words that stand before real secrets, and words of paths that hold made-up ones.
 NAMING = r"(?i)(token|key|secret|passw|pwd|credential|auth|bearer|=|:)"
 MADE_UP = r"(?i)(test|example|sample|fixture|demo|mock)"
@@ -41,10 +43,17 @@ FEATURES = ("length", "digits", "capitals", "hexadecimal", "changes", "covered",
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id``, ``finding``, ``context`` (words before it) and ``path`` of each candidate in the texts."""
-    found = F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), F.lit(0)))
-    rows = documents.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), found.alias("match"))
-    finding = F.regexp_extract("match", r"[A-Za-z0-9_+/=-]{16,}$", 0)
-    return rows.select("doc_id", "path", finding.alias("finding"), F.expr("left(match, length(match) - length(regexp_extract(match, '[A-Za-z0-9_+/=-]{16,}$', 0)))").alias("context"))
+    text = F.coalesce("text", F.lit(""))
+    found = documents.select(
+        "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("findings"), F.split(text, CANDIDATE, -1).alias("between"),
+    )
+    # The candidate before may be one of the words before the next, and so may a word before that.
+    shifted = [F.concat(F.array(F.lit("")), c) for c in ("between", "findings")]
+    rows = found.select("doc_id", "path", F.inline(F.arrays_zip("findings", *shifted, "between")))
+    rows = rows.toDF("doc_id", "path", "finding", "earlier", "previous", "between")
+    before = F.right(F.concat("earlier", "previous", "between"), F.lit(CONTEXT_CHARACTERS))
+    return rows.where("finding IS NOT NULL").select("doc_id", "path", "finding", F.regexp_extract(before, CONTEXT, 0).alias("context"))
 
 
 def _features() -> dict[str, Column]:

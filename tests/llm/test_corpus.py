@@ -231,6 +231,17 @@ def test_forest_tells_keys_from_numbers(spark):
     assert secrets.judge(found, found.limit(0).selectExpr("*", "1 AS real")).where("secret").count() == 120
 
 
+def test_short_keys_are_candidates_at_every_place(spark):
+    # All keys are made up for this test.
+    a, b, c = "MADEUP00KEY11TEST22X", "madeup1234test56", "MadeUp0Key1For2This3Test4Abc5"
+    texts = [f"{a} stands first", f"one {b} more", f"token {a} {b} end {c}", f'password:"{b}" end', f"{'x' * 40} {c} end", f"key is\n{a}\n"]
+    rows = secrets.candidates(table(spark, texts)).where("doc_id IS NOT NULL").collect()
+    assert sorted((r["doc_id"], r["finding"], r["context"]) for r in rows) == sorted([
+        (0, a, ""), (1, b, "one "), (2, a, "token "), (2, b, f"token {a} "), (2, c, f"{b} end "),
+        (3, b, 'password:"'), (4, c, f"{'x' * 40} "), (5, a, "key is\n"),
+    ])
+
+
 def test_quality_rules_drop_what_labels_call_bad(spark):
     good = [prose(k, 80) for k in range(200)]
     bad = [" ".join(w + "###" for w in prose(k, 80).split()) for k in range(100)]
