@@ -8,6 +8,8 @@ starts and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mutascreen import columns as C
@@ -305,15 +307,28 @@ def build_all(spark, tables_dir, out: str | None = None, overwrite: bool = False
                  with_observations=with_observations)
 
 
-def responses_layout(spark, tables_dir, out: str | None = None):
-    """Enriched responses saved for key filters, read back from storage."""
+def build_all_selections(spark, tables_dir, out: str | None = None, overwrite: bool = False):
+    """Write the tables of selection levels 1 and 2 for both key lists; their row counts."""
+    from mutascreen.plans.build import build_selections
+    from mutascreen.session import fresh_folder
+
+    inputs = (load_responses(spark, tables_dir), load_matrix_lines(spark, tables_dir),
+              load_ligands(spark, tables_dir), load_pages(spark, tables_dir))
+    return build_selections(spark, *inputs, out or fresh_folder(spark, "selections"), overwrite=overwrite)
+
+
+def responses_layout(spark, tables_dir, out: str | None = None, n_files: int | None = None):
+    """Enriched responses saved for key filters, read back from storage.
+
+    Adaptive execution decides how many files there are, unless ``n_files`` does.
+    """
     from mutascreen.plans.build import layout_responses, read_responses
     from mutascreen.session import fresh_folder
     from mutascreen.sources.stages import write_stage
 
     root = out or fresh_folder(spark, "layout")
     enriched = enriched_responses(spark, tables_dir)
-    path = write_stage(spark, **layout_responses(enriched), out=root, stage="responses")
+    path = write_stage(spark, enriched, root, "responses", layout=partial(layout_responses, n_files=n_files))
     return read_responses(spark, path, enriched.columns)
 
 
@@ -324,7 +339,7 @@ def level_stats_layout(spark, tables_dir, out: str | None = None):
     from mutascreen.sources.stages import write_stage
 
     root = out or fresh_folder(spark, "layout")
-    path = write_stage(spark, **layout_level_stats(level_stats(spark, tables_dir)), out=root, stage="level_stats")
+    path = write_stage(spark, level_stats(spark, tables_dir), root, "level_stats", layout=layout_level_stats)
     return read_level_stats(spark, path)
 
 
@@ -334,7 +349,8 @@ def _stream_of(spark, tables_dir, name, required):
     from mutascreen.sources.tables import table_path
 
     schema = read_table(spark, tables_dir, name, required).schema
-    return spark.readStream.schema(schema).parquet(table_path(tables_dir, name) + "*")
+    # A stream reads folders or patterns; this pattern fits only the table itself, be it a file or a folder.
+    return spark.readStream.schema(schema).parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def _run(query):
