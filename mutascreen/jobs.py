@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mutascreen import columns as C
 from mutascreen.plans import approvals as AP
+from mutascreen.plans import associations as AS
 from mutascreen.plans import contrast as CO
 from mutascreen.plans import ligands as LI
 from mutascreen.plans import mutations as MU
@@ -258,6 +259,16 @@ def gene_effect_ranking(spark, tables_dir):
     return CO.gene_effect_ranking(contrast_effect_sizes(spark, tables_dir))
 
 
+def compound_gene_associations(spark, tables_dir):
+    """Genes whose damage changes a compound's effect, with corrected significance."""
+    return AS.compound_gene_associations(load_responses(spark, tables_dir), current_mutation_cells(spark, tables_dir))
+
+
+def repurposing_candidates(spark, tables_dir):
+    """Approved compounds that act more strongly where a gene is damaged."""
+    return AS.repurposing_candidates(compound_gene_associations(spark, tables_dir), load_pages(spark, tables_dir))
+
+
 def unpaired_contrast_groups(spark, tables_dir):
     """Level-2 and level-0 groups the contrast drops, and why."""
     return CO.unpaired_contrast_groups(level_stats(spark, tables_dir))
@@ -392,7 +403,7 @@ def streaming_level_stats(spark, tables_dir, out: str | None = None):
 
     root = out or fresh_folder(spark, "stream-stats")
     stream = _stream_of(spark, tables_dir, C.RESPONSES, C.RESPONSES_REQUIRED)
-    table = BatchTable(spark, f"{root}/table", S.level_stats_partials_schema(spark))
+    table = BatchTable(spark, f"{root}/table", S.level_stats_partials_schema(spark), add_up=True)
     _run(S.start_level_stats(stream, load_ligands(spark, tables_dir), load_pages(spark, tables_dir),
                              selected_mutations(spark, tables_dir), table, f"{root}/checkpoint"))
     return S.level_stats_from_partials(table.read())
