@@ -271,7 +271,7 @@ def repurposing_candidates(spark, tables_dir):
 
 def unpaired_contrast_groups(spark, tables_dir):
     """Level-2 and level-0 groups the contrast drops, and why."""
-    return CO.unpaired_contrast_groups(level_stats(spark, tables_dir))
+    return CO.unpaired_contrast_groups(*_enriched_and_selected(spark, tables_dir))
 
 
 # Reference SQL (DuckDB over the raw tables registered as views) for the

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.columns import CASE_LEVEL, CONTROL_LEVEL, FOUR_KEYS, KEYS, LEVEL, MEASURES, stat_names
-from mutascreen.operators.stats import effect_sizes, joined_level_stats, one_pass_contrast, split_levels
+from mutascreen.operators.stats import effect_sizes, join_reduced, joined_level_stats, one_pass_contrast, split_levels
 
 CELL_COLUMNS = ("depmap_id", LEVEL, "gene")
 
@@ -91,20 +91,25 @@ def gene_effect_ranking(effects: DataFrame, top: int = 10) -> DataFrame:
     return ranked.select(*by, "rank", "gene", F.inline("groups"))
 
 
-def unpaired_contrast_groups(stats: DataFrame, keys=KEYS, case: float = CASE_LEVEL,
+def unpaired_contrast_groups(enriched: DataFrame, selected: DataFrame, keys=KEYS, case: float = CASE_LEVEL,
                              control: float = CONTROL_LEVEL) -> DataFrame:
-    """Case and control statistic rows the contrast drops, with the reason.
+    """Case and control groups of the statistics that the contrast drops, with the reason.
 
     ``null_key`` when a key is NULL, else ``no_partner`` when the key tuple
-    lacks the other level. Each window partition holds at most two rows.
+    lacks the other level. One aggregation per key tuple counts both levels.
     """
-    rows = stats.where(F.col(LEVEL).isin(case, control))
-    w = Window.partitionBy(*keys)
-    both = F.min(LEVEL).over(w) != F.max(LEVEL).over(w)
+    fact_keys = [k for k in keys if k in enriched.columns]
+    rows = enriched.groupBy("depmap_id", *fact_keys).agg(F.count(F.lit(1)).alias("n"))
+    cells = selected.select(*CELL_COLUMNS).where(F.col(LEVEL).isin(case, control))
+    counts = [F.sum(F.when(F.col(LEVEL) == level, F.col("n"))).alias(name) for level, name in ((case, "n_case"), (control, "n_control"))]
+    grouped = join_reduced(rows, cells, "depmap_id").groupBy(*keys).agg(*counts)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    reason = F.when(any_null, F.lit("null_key")).when(~both, F.lit("no_partner"))
-    out = rows.select(*keys, LEVEL, "number_of_records", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    unpaired = grouped.where(any_null | F.col("n_case").isNull() | F.col("n_control").isNull())
+    levels = F.array(*[F.struct(F.lit(level).alias(LEVEL), F.col(name).alias("number_of_records"))
+                       for level, name in ((case, "n_case"), (control, "n_control"))])
+    reason = F.when(any_null, F.lit("null_key")).otherwise(F.lit("no_partner"))
+    return (unpaired.select(*keys, reason.alias("reason"), F.inline(levels)).where(F.col("number_of_records").isNotNull())
+            .select(*keys, LEVEL, "number_of_records", "reason"))
 
 
 def _stat_sql(m: str, f: str) -> str:

@@ -23,6 +23,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     normalize_line_ends("value").alias("text")))
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as page snapshots: an id and address from the file's path, fetched when it was last modified."""
+    file = F.col("_metadata.file_path")
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64(file).alias("page_id"), F.col("_metadata.file_modification_time").alias("fetched_at"),
+        file.alias("url"), F.col("value").alias("text"))
+
+
 # Reference SQL (DuckDB, over the raw table as a view).
 NORMALIZED_PAGES_SQL = r"""
 SELECT page_id, fetched_at, regexp_replace(text, '\r\n?', chr(10), 'g') AS text FROM approval_pages"""

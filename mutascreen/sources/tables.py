@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +58,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Mapping[str, T.DataType],
-                   missing=CSV_MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
+                   missing=CSV_MISSING_TOKENS, multi_line: bool | None = None, file_time: Sequence[str] = ()) -> DataFrame:
     """Read headed, quoted CSV files and bind typed columns by header name.
 
     Every field is read as text first; the missing-value tokens become NULL
     and the declared columns are cast to their types. Columns the schema does
-    not name are kept as text, so extra input columns pass through. Quoted
-    fields may hold line ends; where none does, ``multi_line=False`` lets
-    several tasks share a large file.
+    not name are kept as text, so extra input columns pass through. The columns
+    named in ``file_time`` tell when the file was last modified, where it lacks them.
+
+    Quoted fields may hold line ends. A file that has such fields is read by one task,
+    others are shared by several. Unless ``multi_line`` says which holds, the
+    lines are searched for an open quote first.
     """
+    if multi_line is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        multi_line = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("inferSchema", False).csv(path))
     absent = [c for c in schema if c not in raw.columns]
@@ -78,7 +84,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: Mapping[str, T.DataTy
         if c in schema:
             value = value.cast(schema[c])
         out.append(value.alias(c))
-    return raw.select(*out)
+    return raw.select(*out, *[F.col("_metadata.file_modification_time").alias(c) for c in file_time if c not in raw.columns])
 
 
 def read_matrix_files(spark: SparkSession, path: str, released_at: datetime | None = None) -> DataFrame:

@@ -1,3 +1,4 @@
+import csv
 import math
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mutascreen.plans import ligands as LI
 from mutascreen.plans import mutations as MU
 from mutascreen.plans import responses as RE
 from mutascreen.plans.build import build
+from mutascreen.sources.originals import read_originals
 
 EXPECTED_CONTRAST = {
     "alfa": dict(approved=1, case_number_of_records=2, control_number_of_records=4, diff_avg_lower_limit=-0.375,
@@ -96,3 +98,24 @@ def test_build_stages_and_staged_contrast(spark, scratch):
     staged = spark.read.parquet(scratch + "/out/contrast")
     assert staged.columns[:len(KEYS)] == list(KEYS)
     _check_contrast(staged.collect())
+
+
+def test_original_files_give_the_same_contrast(spark, scratch):
+    """The four inputs as plain files: CSV with dotted and missing fields, a matrix and a text."""
+    with open(scratch + "/curves.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow(["broad_id", "depmap_id", "ccle_name", "screen_id", "upper_limit", "lower_limit", "slope", "r2", "auc", "ec50", "ic50",
+                      "name", "moa", "target", "disease.area", "indication", "smiles", "phase", "passed_str_profiling", "row_name"])
+        for r in golden.RESPONSES:
+            ic50 = "Infinity" if r[7] == golden.INF else r[7]
+            out.writerow([f"BRD-{r[8]}", *r[:2], "S1", 1.0, *r[2:7], ic50, *r[8:11], "oncology", "NA", "CC", "Launched", str(r[11]).upper(), r[12]])
+    with open(scratch + "/ligands.csv", "w", newline="") as f:
+        csv.writer(f).writerows([("family_type", "family_name", "ligand_name"), *golden.LIGANDS])
+    for name, text in (("matrix.csv", "\n".join(golden.MATRIX) + "\n"), ("approved.txt", golden.PAGE_TEXT.replace("\n", "\r\n"))):
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write(text)
+    inputs = read_originals(spark, *(f"{scratch}/{name}" for name in ("curves.csv", "matrix.csv", "ligands.csv", "approved.txt")))
+    counts = dict(build(spark, *inputs, scratch + "/out").collect())
+    assert counts["responses"] == 15 and counts["mutations"] == 18 and counts["level_stats"] == 17
+    _check_contrast(spark.read.parquet(scratch + "/out/contrast").collect())
+    assert dict(build(spark, *inputs, scratch + "/out").collect()) == counts

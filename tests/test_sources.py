@@ -38,6 +38,19 @@ def test_csv_missing_tokens_become_null_and_types_are_bound(spark, scratch):
     assert schema["auc"].dataType == T.DoubleType() and schema["note"].dataType == T.StringType()
 
 
+def test_large_files_without_quoted_line_ends_are_shared_by_tasks(spark, scratch):
+    lines = "".join(f'ACH-{k},0.5,true,"a, ""{k}"""\n' for k in range(20_000))
+    plain = _write(scratch, "plain.csv", "depmap_id,auc,passed,note\n" + lines)
+    broken = _write(scratch, "broken.csv", "depmap_id,auc,passed,note\n" + lines + 'ACH-0,1,true,"two\nlines"\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert read_csv_table(spark, plain, SCHEMA).rdd.getNumPartitions() > 3
+        assert read_csv_table(spark, broken, SCHEMA).rdd.getNumPartitions() == 1
+        assert read_csv_table(spark, plain, SCHEMA).count() == 20_000 and read_csv_table(spark, broken, SCHEMA).count() == 20_001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_without_a_declared_column_fails_before_work(spark, scratch):
     path = _write(scratch, "short.csv", "depmap_id,auc\nACH-1,0.5\n")
     with pytest.raises(InputSchemaError, match="passed"):
