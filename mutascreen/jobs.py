@@ -18,7 +18,9 @@ from mutascreen.plans import associations as AS
 from mutascreen.plans import contrast as CO
 from mutascreen.plans import ligands as LI
 from mutascreen.plans import mutations as MU
+from mutascreen.plans import prediction as PR
 from mutascreen.plans import responses as RE
+from mutascreen.plans import similarity as SI
 from mutascreen.sources.pages import normalized_pages as _normalized_pages
 from mutascreen.sources.tables import read_table
 
@@ -269,6 +271,26 @@ def repurposing_candidates(spark, tables_dir):
     return AS.repurposing_candidates(compound_gene_associations(spark, tables_dir), load_pages(spark, tables_dir))
 
 
+def response_prediction(spark, tables_dir):
+    """Each response as predicted from other cell lines."""
+    return PR.response_prediction(load_responses(spark, tables_dir), current_mutation_cells(spark, tables_dir))
+
+
+def compound_similarity(spark, tables_dir):
+    """Compounds that hit the same cell lines alike."""
+    return SI.compound_similarity(load_responses(spark, tables_dir))
+
+
+def co_mutated_genes(spark, tables_dir):
+    """How often each two selected genes are damaged together."""
+    return SI.co_mutated_genes(current_mutation_cells(spark, tables_dir))
+
+
+def compound_identities(spark, tables_dir):
+    """The sample ids and name spellings that mean the same compound."""
+    return SI.compound_identities(load_responses(spark, tables_dir))
+
+
 def unpaired_contrast_groups(spark, tables_dir):
     """Level-2 and level-0 groups the contrast drops, and why."""
     return CO.unpaired_contrast_groups(*_enriched_and_selected(spark, tables_dir))
@@ -301,6 +323,7 @@ _APPROVED_ONCE = """LEFT JOIN (
 _CELLS_ONCE = "JOIN (SELECT DISTINCT depmap_id, gene, value, NULL AS variable FROM selected_cells) s"
 _OBSERVED_ONCE = _OBSERVED.replace("LEFT JOIN approved_pairs p", _APPROVED_ONCE).replace("JOIN selected_cells s", _CELLS_ONCE)
 CONTRAST_EFFECT_SIZES_SQL = _OBSERVED_ONCE + CO.CONTRAST_EFFECT_SIZES_CTE + "\n" + CO.CONTRAST_EFFECT_SIZES_SELECT
+CO_MUTATED_GENES_SQL = "WITH" + MU.MATRIX_CELLS_CTE + SI.CO_MUTATED_GENES_SELECT
 GENE_EFFECT_RANKING_SQL = f"WITH effect_rows AS MATERIALIZED (\n{CONTRAST_EFFECT_SIZES_SQL}\n)" + CO.GENE_EFFECT_RANKING_SELECT
 
 

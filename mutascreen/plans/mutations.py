@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutascreen.functions.text import before_first, csv_fields, first_csv_field, parse_level
-from mutascreen.operators.joins import keep_keys
 
 
 def matrix_headers(lines: DataFrame) -> DataFrame:
@@ -87,9 +86,14 @@ def genes_at_level(cells: DataFrame, level: float) -> DataFrame:
 
 
 def selected_mutations(cells: DataFrame, level: float = 2.0) -> DataFrame:
-    """Every cell, at any level or NULL, of genes reaching ``level`` somewhere."""
-    kept = keep_keys(cells.select("depmap_id", "variable", "value", "gene"), genes_at_level(cells, level), "gene")
-    return kept.select("depmap_id", "variable", "value", "gene")
+    """Every cell, at any level or NULL, of genes reaching ``level`` somewhere.
+
+    The cells of a gene, a few per cell line at most, are brought together once. A join
+    to the list of genes would split all matrix lines a second time.
+    """
+    reached = F.max(F.col("value") == F.lit(level)).over(Window.partitionBy("gene"))
+    kept = cells.select("depmap_id", "variable", "value", "gene", reached.alias("reached"))
+    return kept.where("reached").drop("reached")
 
 
 def gene_mutation_frequency(cells: DataFrame) -> DataFrame:
