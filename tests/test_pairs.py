@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from mutascreen.operators.components import connected
-from mutascreen.operators.pairs import pair_sums
+from mutascreen.operators.pairs import cross_sums, pair_sums
 from mutascreen.plans.similarity import compound_identities, compound_similarity
 
 
@@ -29,6 +29,21 @@ def test_pair_sums_do_not_depend_on_the_blocks(spark):
         assert all(abs(x - y) < 1e-12 for key in want for x, y in zip(got[key], want[key]))
 
 
+def test_cross_sums_do_not_depend_on_the_blocks(spark):
+    rng = random.Random(7)
+    left = [(g, f"i{i}", f, rng.random()) for g in "xy" for i in range(11) for f in range(8) if rng.random() < 0.6]
+    right = [(f"g{k}", f, rng.random()) for k in range(7) for f in range(8) if rng.random() < 0.6]
+    want = {}
+    for g, i, f, v in left:
+        for k, other, w in right:
+            if f == other:
+                want[g, i, k] = want.get((g, i, k), 0) + v * w
+    a, b = spark.createDataFrame(left, "g string, i string, f long, v double"), spark.createDataFrame(right, "gene string, f long, w double")
+    for items, features in ((3, 2), (256, 1024)):
+        got = {tuple(r)[:3]: r["vw"] for r in cross_sums(a, ["g", "i"], b, "gene", "f", {"vw": ("v", "w")}, items, features).collect()}
+        assert {key for key, total in got.items() if total} == want.keys() and all(abs(got[key] - want[key]) < 1e-12 for key in want)
+
+
 def test_a_long_chain_has_one_root(spark):
     names = [f"n{k:04}" for k in range(700)]
     random.Random(2).shuffle(names)
