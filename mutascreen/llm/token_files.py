@@ -99,6 +99,19 @@ class SequenceWriter:
         self.writer.close()
 
 
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """The address under which Arrow reaches a folder of Spark's; fails if Arrow can't open it.
+
+    A folder without a scheme lies on the cluster's default file system.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme, _, rest = whole.partition(":")
+    address = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest if rest.startswith('///') else rest.removeprefix('//')}"
+    fs.FileSystem.from_uri(address)
+    return address
+
+
 def open_file(uri: str) -> pa.ipc.RecordBatchFileReader:
     """Open a token file for reading in any order; local ones are memory-mapped."""
     system, path = fs.FileSystem.from_uri(uri)
@@ -157,7 +170,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_token_files(documents: DataFrame, tokenizer: str | None = None, end_id: int = END_ID, length: int = SEQUENCE_IDS) -> DataFrame:
     """Write all texts as token files; returns each ``file``, its ``n_ids`` and the ids before it (``start``)."""
-    folder = fresh_folder(documents.sparkSession, "token-files")
+    folder = arrow_address(documents.sparkSession, fresh_folder(documents.sparkSession, "token-files"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     write = _write(folder, tokenizer or default_tokenizer(), end_id, length)

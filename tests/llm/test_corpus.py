@@ -25,6 +25,7 @@ from mutascreen.llm import (
     quality_rules,
     secrets,
     token_files,
+    tokens,
     toxicity,
     url_filter,
 )
@@ -171,6 +172,21 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
+def test_pieces_have_the_ids_of_whole_texts(monkeypatch):
+    encoder = tokens.PieceEncoder(token_files.default_tokenizer())
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 40)
+    monkeypatch.setattr(tokens, "BATCH_PIECES", 7)
+    texts = ["", " ", "a  b   c\n d", "it's (odd), isn't it?", "é ñu\u00a0x \u3000y 東京 😀!", "x<|endoftext|> y", "\0 \0\0 a", "\r\n\t tab", None]
+    texts += [f" w{k} {prose(k, 30)}.{k}," for k in range(40)]
+    for _ in range(2):
+        for start in range(0, len(texts), 5):
+            part = texts[start : start + 5]
+            for row, end, ids, counts in encoder.encode(pa.array(part, pa.string())):
+                want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in part[row:end]]
+                assert counts.tolist() == [len(x) for x in want]
+                assert ids.tolist() == [i for x in want for i in x]
+
+
 def test_token_files_give_back_every_text(spark):
     from tokenizers import Tokenizer
 
