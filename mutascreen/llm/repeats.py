@@ -15,8 +15,9 @@ smallest grams, so only segments that share one need to be compared:
 
 A range sort splits even a segment that a third of all texts hold, and the
 rows at partition borders count as contested, so nothing is lost there. Where
-more than ``COMMON`` different segments share a gram, such as the edges of a
-very common passage, each of their windows is dealt out by its own hash.
+more than ``COMMON`` segments share a gram, such as the edges of a very common
+passage, their windows are first counted by hash. Only two copies of each go to
+the index, and its answer is joined back to all places of the window.
 
 Texts are known by a 64-bit hash, so exact copies share their spans.
 """
@@ -24,6 +25,8 @@ Texts are known by a 64-bit hash, so exact copies share their spans.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +45,7 @@ from mutascreen.llm.sequences import (
 )
 from mutascreen.llm.staging import stored
 
-#: Different segments of one gram that a single shard takes.
+#: Contested segments of one gram that a single shard takes.
 COMMON = 50_000
 _LOW = np.uint64((1 << 20) - 1)
 _SEGMENT = "gram long, content long, text_key long, start long, n long"
@@ -133,43 +136,56 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield judged(held, held.shape[1] - 1, held.shape[1])
 
 
-def _fetch(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The items of the segments asked for; segments of common grams as single windows.
+def _wanted_items(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[tuple[int, list[dict], np.ndarray, int]]:
+    """Key, wanted segments and items of each text, and the base of their hashes.
 
     Exact copies have equal spans, so one of those in a partition is enough.
     """
+    seen: set[int] = set()
+    for batch in batches:
+        keys = batch["text_key"].to_pylist()
+        fresh = [k not in seen and not seen.add(k) for k in keys]
+        batch = batch.filter(pa.array(fresh, pa.bool_()))
+        wanted = batch["wanted"].to_pylist()
+        for row, end, data, offsets in text_slices(batch["text"]):
+            items, bounds, base = _items(data, offsets, unit)
+            for i in range(row, end):
+                yield batch["text_key"][i].as_py(), wanted[i], items[bounds[i - row] : bounds[i - row + 1]], base
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*part), schema.types)], schema=schema)
+
+
+def _fetch(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The items of the segments asked for."""
+    schema = pa.schema([("deal", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("common", pa.bool_()), ("items", pa.binary())])
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            keys = batch["text_key"].to_pylist()
-            fresh = [k not in seen and not seen.add(k) for k in keys]
-            batch = batch.filter(pa.array(fresh, pa.bool_()))
-            wanted = batch["wanted"].to_pylist()
-            for row, end, data, offsets in text_slices(batch["text"]):
-                items, bounds, base = _items(data, offsets, unit)
-                out: list[tuple[int, int, int, bytes]] = []
-                for i in range(row, end):
-                    own = items[bounds[i - row] : bounds[i - row + 1]]
-                    key = batch["text_key"][i].as_py()
-                    for w in wanted[i]:
-                        if not w["common"]:
-                            part = own[w["start"] : w["start"] + w["n"] + unit.size - 1]
-                            out.append((w["gram"], key, w["start"], part.tobytes()))
-                            continue
-                        at = np.arange(w["start"], w["start"] + w["n"])
-                        sums = running(own.astype(np.uint64), base)
-                        deal = window_hashes(sums, at, at + unit.size, base).view(np.int64)
-                        out += [(int(d), key, int(a), own[a : a + unit.size].tobytes()) for d, a in zip(deal, at)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["deal", "text_key", "start", "items"],
-                )
+        rows = (
+            (w["deal"], key, w["start"], w["common"], own[w["start"] : w["start"] + w["n"] + unit.size - 1].tobytes())
+            for key, wanted, own, _ in _wanted_items(batches, unit)
+            for w in wanted
+        )
+        return _batches(rows, schema, 5_000)
 
     return fetch
 
 
+def _window_rows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hash and place of each window in the segments asked for."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, wanted, own, base in _wanted_items(batches, unit):
+            at = np.concatenate([np.arange(w["start"], w["start"] + w["n"]) for w in wanted])
+            deal = window_hashes(running(own.astype(np.uint64), base), at, at + unit.size, base)
+            yield pa.RecordBatch.from_pydict({"deal": deal.view(np.int64), "text_key": np.full(len(at), key), "start": at})
+
+    return cut
+
+
 def _search(unit: Unit, index: Index) -> Callable[[pa.Table], pa.Table]:
-    """Spans of items under repeated windows, from all segments of one shard."""
+    """Spans of items under repeated windows, from all segments of one shard, and the deal of each segment."""
     def search(shard: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint64 if unit.of_words else np.uint8) for x in shard["items"].to_pylist()]
         bounds = np.cumsum([0, *map(len, parts)])
@@ -179,7 +195,8 @@ def _search(unit: Unit, index: Index) -> Callable[[pa.Table], pa.Table]:
         first, last = hits[new], hits[np.append(new[1:], True)[: len(hits)]]
         owner = owner[new]
         shift = shard["start"].to_numpy()[owner] - bounds[owner]
-        return pa.table({"text_key": shard["text_key"].to_numpy()[owner], "start": first + shift, "end": last + shift + unit.size})
+        found = shard.select(["deal", "text_key", "common"]).take(pa.array(owner))
+        return found.append_column("start", pa.array(first + shift)).append_column("end", pa.array(last + shift + unit.size))
 
     return search
 
@@ -199,16 +216,29 @@ def repeated_spans(texts: DataFrame, unit: Unit, index: Index, common: int = COM
     )
     contested = compared.where("contested")
     many = contested.groupBy("gram").count().where(F.col("count") > common).select("gram", F.lit(True).alias("common"))
-    wanted = (
-        contested.join(many, "gram", "left").groupBy("text_key")
-        .agg(F.collect_set(F.struct("gram", "start", "n", F.coalesce("common", F.lit(False)).alias("common"))).alias("wanted"))
-    )
-    total = contested.agg(F.sum(F.col("n") + unit.size)).first()[0] or 0
+    contested = stored(contested.join(many, "gram", "left").withColumn("common", F.coalesce("common", F.lit(False))), "contested-segments")
+    segment = F.struct(F.col("gram").alias("deal"), "start", "n", "common")
+    wanted = contested.where("NOT common").select("text_key", segment.alias("segment"))
+    asked = contested.where("common").groupBy("text_key").agg(F.collect_set(segment).alias("wanted"))
+    windows = stored(texts.join(asked, "text_key").mapInArrow(_window_rows(unit), "deal long, text_key long, start long"), "common-windows")
+    place = F.struct("text_key", "start")
+    copies = windows.groupBy("deal").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+    copies = copies.select("deal", F.explode(F.array("a", "b")).alias("at"))
+    window = F.struct("deal", F.col("at.start").alias("start"), F.lit(1).cast("long").alias("n"), F.lit(True).alias("common"))
+    wanted = stored(wanted.unionByName(copies.select("at.text_key", window.alias("segment"))), "wanted-segments")
+    total = wanted.agg(F.sum(F.col("segment.n") + unit.size)).first()[0] or 0
     shards = max(1, int(total // unit.shard_items) + 1)
-    found = (
-        texts.join(wanted, "text_key").mapInArrow(_fetch(unit), "deal long, text_key long, start long, items binary")
+    found = stored(
+        texts.join(wanted.groupBy("text_key").agg(F.collect_set("segment").alias("wanted")), "text_key")
+        .mapInArrow(_fetch(unit), "deal long, text_key long, start long, common boolean, items binary")
         .groupBy(F.pmod("deal", F.lit(shards)).alias("shard"))
-        .applyInArrow(_search(unit, index), "text_key long, start long, end long")
+        .applyInArrow(_search(unit, index), "deal long, text_key long, common boolean, start long, end long"),
+        "repeated-spans",
     )
-    whole = compared.where("repeated").select("text_key", "start", (F.col("start") + F.col("n") + unit.size - 1).alias("end"))
-    return found.unionByName(whole).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    everywhere = windows.join(found.where("common").select("deal").distinct(), "deal")
+    spans = [
+        found.where("NOT common").select("text_key", "start", "end"),
+        everywhere.select("text_key", "start", (F.col("start") + unit.size).alias("end")),
+        compared.where("repeated").select("text_key", "start", (F.col("start") + F.col("n") + unit.size - 1).alias("end")),
+    ]
+    return reduce(DataFrame.unionByName, spans).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

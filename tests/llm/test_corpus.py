@@ -29,7 +29,7 @@ from mutascreen.llm import (
     toxicity,
     url_filter,
 )
-from mutascreen.llm.repeats import Unit
+from mutascreen.llm.repeats import Unit, repeated_spans
 
 SCHEMA = "doc_id long, text string, source string, lang string, text_key string, size long, document string"
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "so", "ti") for b in ("den", "ful", "gor", "har", "ish", "lum", "", "x")]
@@ -77,15 +77,32 @@ def test_repeated_words_match_brute_force(spark, common):
     assert got == removed(texts, 35, lambda t: re.findall(r"[^\x20\x09-\x0D]+", t), lambda w: " ".join(w).encode())
 
 
-def test_repeated_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 50_000])
+def test_repeated_bytes_match_brute_force(spark, common):
     docs = table(spark, odd_texts())
     texts = [r["text"] for r in docs.collect()]
     unit = Unit(size=120, gram=40, of_words=False, shard_items=5_000)
-    rows = passages.remove_repeated_bytes(docs, unit).collect()
+    rows = passages.remove_repeated_bytes(docs, unit, common).collect()
     got = collections.Counter((r["n"], r["n_removed"], hashlib.sha256(r["kept"]).hexdigest()) for r in rows)
     assert got == removed(texts, 120, str.encode, bytes)
 
 
+def test_common_windows_reach_the_index_twice_at_most(spark):
+    passage = prose(1, 50)
+    texts = [f"{prose(2 * k + 10, 39)} before{k} {passage} after{k} {prose(2 * k + 11, 39)}" for k in range(200)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "text_key long, text string")
+
+    def index(items, bounds, size):
+        windows = collections.Counter(items[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:]))
+        assert max(windows.values()) <= 2
+        return fm_index.repeated_windows(items, bounds, size)
+
+    found = repeated_spans(docs, passages.WORD_WINDOWS, index, common=20).collect()
+    assert len(found) == 200
+    for r in found:
+        assert {i for s in r["spans"] for i in range(s["start"], s["end"])} == set(range(40, 90))
+
+
 @pytest.mark.parametrize("find", [fm_index.repeated_windows, earlier_matches.repeated_windows])
 def test_indexes_find_every_repeated_window(find):
     rng = np.random.default_rng(0)
