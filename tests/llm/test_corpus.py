@@ -291,3 +291,20 @@ def test_sample_tables_have_known_near_duplicates(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = near_duplicates.classified_documents(spark, folder).collect()
     assert len(rows) == 200 and len({r["class_id"] for r in rows}) < 200
+
+
+def test_a_rule_may_test_a_ratio_twice_where_texts_have_no_words(spark):
+    from mutascreen.llm import quality_rules as Q
+
+    # Texts made up for the test; two of them have no words to divide by.
+    documents = spark.createDataFrame([(1, ""), (2, None), (3, "a # b " * 60)], "doc_id int, text string")
+    rule = (Q.Condition("symbols_per_word", False, 0.1), Q.Condition("symbols_per_word", True, 0.9))
+    statistics = Q.with_statistics(documents).localCheckpoint()
+    judged = statistics.select("doc_id", (~Q.base_failed() & ~Q.rejects([rule])).alias("kept"), Q.rejects([rule]).alias("rejected"))
+    assert {r.doc_id: (r.kept, r.rejected) for r in judged.collect()} == {1: (False, False), 2: (False, False), 3: (False, True)}
+
+
+def test_statistics_of_nothing_but_empty_texts():
+    from mutascreen.llm.statistics import STATISTICS, slice_statistics
+
+    assert slice_statistics(np.zeros(0, np.uint8), np.zeros(3, np.int64)).tolist() == [[0] * len(STATISTICS)] * 2
