@@ -206,3 +206,41 @@ def test_one_cell_line_with_most_responses_joins_without_jobs_while_planning(spa
     direct = rows.join(cells, "depmap_id").groupBy("value", "screen_id", "gene", "tissue", "moa").agg(
         F.count("value"), F.avg("auc"), F.min("auc"), F.max("auc"))
     _same(_bag(stats), _bag(direct))
+
+
+def test_statistics_do_not_shuffle_the_joined_rows(spark):
+    from mutascreen.plans import contrast as CO
+
+    rows = spark.createDataFrame([(f"L{i}", f"S{i % 2}", "t", "m", float(i)) for i in range(40)],
+                                 "depmap_id string, screen_id string, tissue string, moa string, auc double")
+    cells = spark.createDataFrame([(f"L{i}", f"G{g}", float(g % 3) if g else None) for i in range(40) for g in range(30)],
+                                  "depmap_id string, gene string, value double")
+    stats = CO.joined_level_stats(rows, cells, "depmap_id", ["screen_id", "gene", "tissue", "moa"], measures=["auc"])
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+    got = {(r.screen_id, r.gene, r.value): (r.number_of_records, r.avg_auc, r.min_auc, r.max_auc) for r in stats.collect()}
+    assert len(got) == 60 and got["S0", "G1", 1.0] == (20, 19.0, 0.0, 38.0) and got["S1", "G0", None] == (0, 20.0, 1.0, 39.0)
+
+
+def test_merging_in_pieces_equals_merging_at_once(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from mutascreen.operators import merging
+
+    how = merging.Merge(["n"], ["s"], ["lo"], ["hi"], {"m2": ("n", "s")})
+    x = np.arange(12.0) ** 2
+    batch = pa.RecordBatch.from_pydict({
+        "k": ["a"] * 7 + [None] * 5, "n": [1] * 12, "s": x, "lo": x, "hi": x, "m2": [0.0] * 12,
+        "__features": ['[{"level":"2.0","of":[["G"],["H"]]},{"of":[["G"]]}]'] * 12, "__starts": [i in (0, 7) for i in range(12)]})
+    schema = pa.schema([("k", pa.string()), ("gene", pa.string()), ("value", pa.float64()), *[(c, pa.float64()) for c in how.columns]])
+    for piece in (1, 5, 1000):
+        monkeypatch.setattr(merging, "PIECE", piece)
+        groups = merging._Groups(schema, ["k"], ["gene"], how, {}, False)
+        out = [r for b in (batch.slice(0, 3), batch.slice(3)) for part in groups.add(b) for r in part.to_pylist()]
+        out += [r for part in groups.end() for r in part.to_pylist()]
+        assert len(out) == 6
+        for row in out:
+            of = x[:7] if row["k"] else x[7:]
+            assert (row["n"], row["s"], row["lo"], row["hi"]) == (len(of), of.sum(), of.min(), of.max())
+            assert abs(row["m2"] - of.var() * len(of)) < 1e-6
