@@ -155,6 +155,21 @@ def test_level_stats_files_stay_in_key_order(spark, scratch):
         assert keys == sorted(keys)
 
 
+def test_level_stats_are_stored_once_and_each_file_has_few_genes(spark, scratch, monkeypatch):
+    from mutascreen.operators import merging
+
+    monkeypatch.setattr(merging, "PAIRS", 50)
+    compare = __import__("compare")
+    d = compare.data_dir("sf0.001")
+    arguments = build_module.stored_level_stats(jobs.enriched_responses(spark, d), jobs.selected_mutations(spark, d))
+    plan = arguments["df"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan[:plan.index("MapInArrow")] and "Join" not in plan[:plan.index("MapInArrow")]
+    stored = jobs.level_stats_layout(spark, d, scratch)
+    compare.assert_same_rows(stored, d, jobs.LEVEL_STATS_SQL)
+    held = stored.where("value = 0").groupBy("_metadata.file_path").agg(F.countDistinct("gene").alias("n"))
+    assert held.agg(F.avg("n")).first()[0] < stored.select("gene").distinct().count() / 2
+
+
 def test_missing_or_mistyped_input_columns_fail_first(spark):
     responses = golden.frames(spark)[0]
     with pytest.raises(InputSchemaError, match="missing column depmap_id"):
