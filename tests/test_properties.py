@@ -244,3 +244,18 @@ def test_merging_in_pieces_equals_merging_at_once(monkeypatch):
             of = x[:7] if row["k"] else x[7:]
             assert (row["n"], row["s"], row["lo"], row["hi"]) == (len(of), of.sum(), of.min(), of.max())
             assert abs(row["m2"] - of.var() * len(of)) < 1e-6
+
+
+def test_packed_features_stay_short_and_names_without_a_number_are_spelled_out(spark, monkeypatch):
+    from mutascreen.operators import merging
+
+    cells = spark.range(3 * 900).selectExpr("concat('L', id % 3) AS depmap_id", "concat('A-RATHER-LONG-GENE-', id div 3) AS gene",
+                                            "if(id % 50 = 0, 2D, 0D) AS value")
+    cells = cells.unionByName(spark.createDataFrame([("L0", None, 2.0), ("L1", "A-RATHER-LONG-GENE-7", 0.0)], cells.schema))
+    packed = merging.packed_features(cells.join(merging.numbered_features(cells, ["gene"]), "gene", "left"), ["depmap_id"], "value", ["gene"])
+    assert packed.agg(F.max(F.length("__features"))).first()[0] < 3 * 900
+    rows = spark.range(60).selectExpr("concat('L', id % 3) AS depmap_id", "concat('S', id % 2) AS screen_id", "cast(id AS double) AS auc")
+    direct = rows.join(cells, "depmap_id").groupBy("value", "screen_id", "gene").agg(F.count("value"), F.avg("auc"), F.min("auc"), F.max("auc"))
+    for numbered in (1000, 10):
+        monkeypatch.setattr(merging, "NUMBERED", numbered)
+        _same(_bag(CO.joined_level_stats(rows, cells, "depmap_id", ["screen_id", "gene"], measures=["auc"])), _bag(direct))
