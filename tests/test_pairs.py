@@ -44,6 +44,14 @@ def test_cross_sums_do_not_depend_on_the_blocks(spark):
         assert {key for key, total in got.items() if total} == want.keys() and all(abs(got[key] - want[key]) < 1e-12 for key in want)
 
 
+def test_sums_are_complete_without_another_shuffle(spark):
+    entries = spark.createDataFrame([(f"i{i}", f, 1.0) for i in range(4) for f in range(9)], "i string, f long, v double")
+    for sums in (pair_sums(entries, [], "i", "f", {"n": ("v", "v")}, 2, 2), cross_sums(entries, ["i"], entries.toDF("gene", "f", "v"), "gene", "f", {"n": ("v", "v")}, 2, 2)):
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in plan and "Exchange" not in plan.split("MapInArrow")[0]
+        assert {r["n"] for r in sums.collect()} == {9.0}
+
+
 def test_a_long_chain_has_one_root(spark):
     names = [f"n{k:04}" for k in range(700)]
     random.Random(2).shuffle(names)
