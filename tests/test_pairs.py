@@ -45,8 +45,9 @@ def test_cross_sums_do_not_depend_on_the_blocks(spark):
 
 
 def test_sums_are_complete_without_another_shuffle(spark):
-    entries = spark.createDataFrame([(f"i{i}", f, 1.0) for i in range(4) for f in range(9)], "i string, f long, v double")
-    for sums in (pair_sums(entries, [], "i", "f", {"n": ("v", "v")}, 2, 2), cross_sums(entries, ["i"], entries.toDF("gene", "f", "v"), "gene", "f", {"n": ("v", "v")}, 2, 2)):
+    entries = spark.createDataFrame([(f"i{i}", f, 1.0) for i in range(4) for f in range(9)], "i string, f long, known double")
+    products = {"n": ("known", "known")}
+    for sums in (pair_sums(entries, [], "i", "f", products, 2, 5), cross_sums(entries, ["i"], entries.toDF("gene", "f", "known"), "gene", "f", products, 2, 5)):
         plan = sums._jdf.queryExecution().executedPlan().toString()
         assert "MapInArrow" in plan and "Exchange" not in plan.split("MapInArrow")[0]
         assert {r["n"] for r in sums.collect()} == {9.0}
