@@ -259,3 +259,16 @@ def test_packed_features_stay_short_and_names_without_a_number_are_spelled_out(s
     for numbered in (1000, 10):
         monkeypatch.setattr(merging, "NUMBERED", numbered)
         _same(_bag(CO.joined_level_stats(rows, cells, "depmap_id", ["screen_id", "gene"], measures=["auc"])), _bag(direct))
+
+
+def test_packed_features_are_compressed_where_numbers_have_gaps(spark):
+    import random
+
+    from mutascreen.operators import merging
+
+    rng = random.Random(4)
+    cells = spark.createDataFrame([("C1", f"G{i:04}", 2.0 * (rng.random() < 0.1), i) for i in range(2000)], f"depmap_id string, gene string, value double, {merging.NUMBER} long")
+    text = merging.packed_features(cells, ["depmap_id"], "value", ["gene"]).first()["__features"]
+    assert len(text) < 2000
+    schema = merging.pa.schema([])
+    assert len(merging._Groups(schema, [], [merging.NUMBER, "gene"], merging.Merge(["n"]), {}, False)._codes(text)) == 2000
